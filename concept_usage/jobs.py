@@ -9,6 +9,7 @@ Export jobs write into a fresh folder under the session's checkpoint folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from concept_usage.operators import analytics, dictionary, filters, quality, usage
 from concept_usage.plans import export, prevalence
@@ -16,6 +17,8 @@ from concept_usage.session import fresh_work_dir
 from concept_usage.sinks.csv import FOLDER
 from concept_usage.sources.parquet import read_parquet_table, read_parquet_tables, read_raw_parquet_table
 from concept_usage.schema import TABLE_NAMES
+from concept_usage.streaming import upsert
+from concept_usage.streaming.usage_stream import count_table, counts_in_report_layout
 
 # -- scans -------------------------------------------------------------------
 
@@ -360,3 +363,23 @@ def table_dump_csv(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_work_dir(spark, "table-dump")
     frames = {name: read_raw_parquet_table(spark, folder, name) for name in TABLE_NAMES}
     return export.dump_table_frame(spark, export.dump_tables(frames, out))
+
+
+# -- incremental -------------------------------------------------------------------
+
+
+def usage_counts_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly counts stored from older rows, then refreshed with newer ones.
+
+    The cutoff is the median entry time of the observations, so both the
+    initial build and the refresh have rows to count.  The refresh runs
+    twice; the second run is recognised and adds nothing.
+    """
+    obs = read_parquet_table(spark, folder, "obs", with_entry_time=True)
+    orders = read_parquet_table(spark, folder, "clinical_orders", with_entry_time=True)
+    cutoff = obs.agg(F.percentile_approx("date_created", 0.5)).first()[0]
+    table = count_table(spark, fresh_work_dir(spark, "usage-counts"))
+    upsert.build_counts(table, obs, orders, cutoff)
+    upsert.merge_new_rows(table, obs, orders, cutoff)
+    upsert.merge_new_rows(table, obs, orders, cutoff)
+    return counts_in_report_layout(table)

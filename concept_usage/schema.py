@@ -151,9 +151,19 @@ def conform_column(df: DataFrame, name: str, kind: str) -> Column:
     return col.cast(kind).alias(name)
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
+# Entry time of a fact row: when it was recorded, as opposed to when the
+# observation was made.  Incremental jobs use it to pick up new rows.
+ENTRY_TIME: dict[str, str] = {"obs": "date_created", "clinical_orders": "date_created"}
+
+
+def conform(df: DataFrame, table: str, with_entry_time: bool = False) -> DataFrame:
     """Select the declared columns of ``table`` from ``df`` with declared types.
 
-    Extra columns are ignored; a missing declared column is an error.
+    Extra columns are ignored; a missing declared column is an error.  With
+    ``with_entry_time`` a fact table also keeps its entry-time column (as
+    TIMESTAMP_NTZ) when it is not declared already.
     """
-    return df.select(*[conform_column(df, name, kind) for name, kind in TABLE_COLUMNS[table]])
+    columns = list(TABLE_COLUMNS[table])
+    if with_entry_time and ENTRY_TIME[table] not in dict(columns):
+        columns.append((ENTRY_TIME[table], "timestamp_ntz"))
+    return df.select(*[conform_column(df, name, kind) for name, kind in columns])

@@ -2,8 +2,9 @@
 
 Going through the Hadoop API (rather than ``os``) makes the same code work
 on HDFS, object stores and local disks, on the driver of any cluster.
-Only two kinds of change are made: an atomic rename of a finished file into
-place, and removal of the staging folder that the same run created.
+The changes made are: creating new files and folders, an atomic rename of a
+finished file into place, and removal of the staging folder that the same
+run created.
 """
 
 from __future__ import annotations
@@ -71,6 +72,15 @@ def rename_into_place(spark: SparkSession, source: str, target: str, replace: bo
     context.rename(src, dst, chosen)
 
 
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a new small text file; fails if ``path`` already exists."""
+    stream = _fs(spark, path).create(_path(spark, path), False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
 def remove_own_staging(spark: SparkSession, folder: str) -> None:
     """Remove a staging folder that this run created (never a caller's path)."""
     _fs(spark, folder).delete(_path(spark, folder), True)

@@ -19,9 +19,12 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def read_parquet_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One source table from a snapshot folder, with its declared schema."""
-    return conform(spark.read.parquet(table_path(folder, table)), table)
+def read_parquet_table(spark: SparkSession, folder: str, table: str, with_entry_time: bool = False) -> DataFrame:
+    """One source table from a snapshot folder, with its declared schema.
+
+    ``with_entry_time`` keeps a fact table's entry time as well.
+    """
+    return conform(spark.read.parquet(table_path(folder, table)), table, with_entry_time)
 
 
 def read_raw_parquet_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -1,0 +1,145 @@
+"""A small versioned table with a commit log, for exactly-once merges.
+
+Usage counts and reports are small (bounded by ids x years), so each merge
+writes a complete new version of the table, in parallel, into its own
+folder, then commits it by creating one log file.  A version is visible
+only once its commit file exists, so a merge that stops midway changes
+nothing.  The commit file's name carries a digest of the merge's batch key;
+a merge whose key is already committed is skipped, which makes reruns of
+the same input, and micro-batches replayed after a restart, add nothing.
+
+Layout under the table folder::
+
+    _commits/<version>-<digest>-<id>.json   one per committed merge
+    data-<id>/                              Parquet files of that version
+
+File names alone say which version is current and where its data is, so
+finding them takes one listing and no reads.
+
+Every version reads the files of the one before it, not its lineage, so
+long chains of merges never grow a plan.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from concept_usage.sinks import fs
+
+ADD = "add"
+REPLACE = "replace"
+
+
+def _digest(batch_key: str) -> str:
+    return hashlib.sha1(batch_key.encode("utf-8")).hexdigest()
+
+
+class VersionedTable:
+    """A table at ``path`` whose rows are keyed by ``key_columns``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key_columns: list[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key_columns = list(key_columns)
+        self.value_columns = [f.name for f in schema.fields if f.name not in self.key_columns]
+
+    # -- commit log ------------------------------------------------------------
+
+    @property
+    def _log(self) -> str:
+        return f"{self.path}/_commits"
+
+    def _commits(self) -> list[tuple[int, str, str]]:
+        """(version, batch digest, data folder id) of every commit, oldest first."""
+        if not fs.exists(self.spark, self._log):
+            return []
+        found = []
+        for path in fs.data_files(self.spark, self._log, ".json"):
+            version, digest, data_id = fs.base_name(path)[: -len(".json")].split("-")
+            found.append((int(version), digest, data_id))
+        return sorted(found)
+
+    def applied(self, batch_key: str) -> bool:
+        """Whether a merge with this batch key is already committed."""
+        digest = _digest(batch_key)
+        return any(d == digest for _, d, _ in self._commits())
+
+    def version(self) -> int:
+        """The latest committed version (0 when the table is empty)."""
+        commits = self._commits()
+        return commits[-1][0] if commits else 0
+
+    def _data_folder(self, version: int) -> str | None:
+        for v, _, data_id in self._commits():
+            if v == version:
+                return f"{self.path}/data-{data_id}"
+        return None
+
+    # -- reads and merges --------------------------------------------------------
+
+    def read(self) -> DataFrame:
+        """The rows of the latest version."""
+        folder = self._data_folder(self.version())
+        if folder is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def _write_version(self, rows: DataFrame, version: int, batch_key: str) -> None:
+        data_id = uuid.uuid4().hex
+        rows.write.mode("errorifexists").parquet(f"{self.path}/data-{data_id}")
+        record = json.dumps({"version": version, "batch": batch_key, "data": f"data-{data_id}"})
+        fs.make_dirs(self.spark, self._log)
+        fs.create_file(self.spark, f"{self._log}/{version:020d}-{_digest(batch_key)}-{data_id}.json", record)
+
+    def merge(self, updates: DataFrame, batch_key: str, how: str = REPLACE) -> bool:
+        """Merge ``updates`` (rows of this table's schema) under ``batch_key``.
+
+        ``how="add"`` adds the value columns of rows whose keys match (for
+        counts); ``how="replace"`` lets an update row replace the stored row
+        with the same key.  Keys compare NULL-equal, so a NULL id or year is
+        a key like any other.  Returns False when the batch was already
+        merged.
+        """
+        if self.applied(batch_key):
+            return False
+        current = self.version()
+        updates = updates.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        if current == 0:
+            merged = updates
+            if how == ADD:
+                merged = self._sum_by_key(merged)
+        elif how == ADD:
+            merged = self._sum_by_key(self.read().unionByName(updates))
+        elif how == REPLACE:
+            merged = self._latest_by_key(self.read(), updates)
+        else:
+            raise ValueError("how must be 'add' or 'replace'")
+        self._write_version(merged, current + 1, batch_key)
+        return True
+
+    def replace_all(self, rows: DataFrame, batch_key: str) -> bool:
+        """Commit ``rows`` as the whole new content of the table."""
+        if self.applied(batch_key):
+            return False
+        typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        self._write_version(typed, self.version() + 1, batch_key)
+        return True
+
+    def _sum_by_key(self, rows: DataFrame) -> DataFrame:
+        sums = [F.sum(c).cast(self.schema[c].dataType).alias(c) for c in self.value_columns]
+        return rows.groupBy(*self.key_columns).agg(*sums).select(*self.schema.fieldNames())
+
+    def _latest_by_key(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        ranked = stored.withColumn("_priority", F.lit(0)).unionByName(updates.withColumn("_priority", F.lit(1)))
+        values = F.struct(*self.value_columns)
+        picked = ranked.groupBy(*self.key_columns).agg(F.max_by(values, F.col("_priority")).alias("_values"))
+        return picked.select(*self.key_columns, *[F.col("_values")[c].alias(c) for c in self.value_columns]).select(
+            *self.schema.fieldNames()
+        )
