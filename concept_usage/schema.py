@@ -128,27 +128,21 @@ def table_schema(table: str) -> T.StructType:
 REPORT_SCHEMA: T.StructType = struct_type(REPORT_COLUMNS)
 
 
-def conform_column(df: DataFrame, name: str, kind: str) -> Column:
+def conform_column(name: str, kind: str) -> Column:
     """Cast one source column to its declared type.
 
-    Integers and text use a plain cast.  Timestamps and flags use
-    ``try_cast`` so that values a source cannot represent become NULL.
+    Text uses a plain cast.  Numbers, flags and timestamps use ``try_cast``
+    so that values a source cannot represent (a zero date, a flag stored as
+    text) become NULL instead of failing the job.  A zoned timestamp keeps
+    its wall-clock reading in the session time zone, and a boolean flag
+    becomes 0 or 1.  A cast to the type a column already has is removed by
+    the optimizer, so nothing here needs the source's schema, and looking
+    it up would cost a round trip to the planner per table.
     """
-    source_type = df.schema[name].dataType
     col = F.col(name)
-    if kind == "timestamp_ntz":
-        if isinstance(source_type, T.TimestampNTZType):
-            return col.alias(name)
-        if isinstance(source_type, (T.TimestampType, T.DateType)):
-            # An instant read through a zoned type keeps its wall-clock
-            # reading in the session time zone.
-            return col.cast("timestamp_ntz").alias(name)
-        return col.try_cast("timestamp_ntz").alias(name)
-    if kind == "int" and isinstance(source_type, T.BooleanType):
-        return col.cast("int").alias(name)
-    if kind in ("int", "bigint") and isinstance(source_type, T.StringType):
-        return col.try_cast(kind).alias(name)
-    return col.cast(kind).alias(name)
+    if kind == "string":
+        return col.cast(kind).alias(name)
+    return col.try_cast(kind).alias(name)
 
 
 # Entry time of a fact row: when it was recorded, as opposed to when the
@@ -166,4 +160,4 @@ def conform(df: DataFrame, table: str, with_entry_time: bool = False) -> DataFra
     columns = list(TABLE_COLUMNS[table])
     if with_entry_time and ENTRY_TIME[table] not in dict(columns):
         columns.append((ENTRY_TIME[table], "timestamp_ntz"))
-    return df.select(*[conform_column(df, name, kind) for name, kind in columns])
+    return df.select(*[conform_column(name, kind) for name, kind in columns])

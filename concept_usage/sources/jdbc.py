@@ -126,32 +126,38 @@ def read_jdbc_tables(
     Fact tables are split by row id into ``fact_partitions`` ranges (default:
     the session's default parallelism); their bounds come from one
     ``min``/``max`` query per table.  Dictionary tables are read whole.
+    Each table is opened on first use, so a run that needs no data (an
+    export whose target exists) sends no query.
     """
     common = dict(user=user, password=password, no_password=no_password, fetchsize=fetchsize, driver=driver)
-    parts = fact_partitions or spark.sparkContext.defaultParallelism
-    frames: dict[str, DataFrame] = {}
-    for table in TABLE_NAMES:
-        if table in FACT_TABLES:
-            row_id = FACT_ROW_IDS[table]
-            source = SOURCE_TABLE_NAMES.get(table, table)
-            bounds = jdbc_query_scan(
-                spark, url, f"SELECT MIN({row_id}) AS lo, MAX({row_id}) AS hi FROM {source}", **common
-            ).first()
-            if bounds is None or bounds["lo"] is None:
-                frames[table] = jdbc_table_scan(spark, url, table, **common)
-                continue
-            frames[table] = jdbc_table_scan(
-                spark,
-                url,
-                table,
-                **common,
-                partition_column=row_id,
-                lower_bound=int(bounds["lo"]),
-                upper_bound=int(bounds["hi"]) + 1,
-                num_partitions=parts,
-            )
-        else:
-            frames[table] = jdbc_table_scan(spark, url, table, **common)
+
+    def fact_loader(table: str) -> DataFrame:
+        row_id = FACT_ROW_IDS[table]
+        source = SOURCE_TABLE_NAMES.get(table, table)
+        bounds = jdbc_query_scan(
+            spark, url, f"SELECT MIN({row_id}) AS lo, MAX({row_id}) AS hi FROM {source}", **common
+        ).first()
+        if bounds is None or bounds["lo"] is None:
+            return jdbc_table_scan(spark, url, table, **common)
+        return jdbc_table_scan(
+            spark,
+            url,
+            table,
+            **common,
+            partition_column=row_id,
+            lower_bound=int(bounds["lo"]),
+            upper_bound=int(bounds["hi"]) + 1,
+            num_partitions=fact_partitions or spark.sparkContext.defaultParallelism,
+        )
+
+    frames = {
+        table: (
+            (lambda table=table: fact_loader(table))
+            if table in FACT_TABLES
+            else (lambda table=table: jdbc_table_scan(spark, url, table, **common))
+        )
+        for table in TABLE_NAMES
+    }
     return SourceTables(**frames)
 
 

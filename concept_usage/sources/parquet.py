@@ -33,5 +33,5 @@ def read_raw_parquet_table(spark: SparkSession, folder: str, table: str) -> Data
 
 
 def read_parquet_tables(spark: SparkSession, folder: str) -> SourceTables:
-    """All nine source tables of a snapshot folder."""
-    return SourceTables(**{t: read_parquet_table(spark, folder, t) for t in TABLE_NAMES})
+    """All nine source tables of a snapshot folder, each opened on first use."""
+    return SourceTables(**{t: (lambda t=t: read_parquet_table(spark, folder, t)) for t in TABLE_NAMES})
