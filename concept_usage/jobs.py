@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concept_usage.operators import analytics, dictionary, filters, quality, usage
+from concept_usage.operators import analytics, dictionary, filters, quality, timeliness, usage
 from concept_usage.plans import export, prevalence
 from concept_usage.session import fresh_work_dir
 from concept_usage.sinks.csv import FOLDER
@@ -213,6 +213,18 @@ def yearly_usage_by_class(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.yearly_usage_by_class(counts, scan_concept(spark, folder), scan_concept_class(spark, folder))
 
 
+def distinct_patients_per_concept_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Uses and distinct patients per role, concept and year."""
+    obs = read_parquet_table(spark, folder, "obs", with_patient=True)
+    orders = read_parquet_table(spark, folder, "clinical_orders", with_patient=True)
+    return usage.distinct_patients_per_concept_year(obs, orders)
+
+
+def late_entry_lag_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after the observation time observations are entered, per year."""
+    return timeliness.late_entry_lag_by_year(read_parquet_table(spark, folder, "obs", with_entry_time=True))
+
+
 # -- report ----------------------------------------------------------------------
 
 

@@ -99,13 +99,15 @@ def question_answer_counts(obs: DataFrame) -> DataFrame:
     )
 
 
-def obs_roles(obs: DataFrame) -> DataFrame:
+def obs_roles(obs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Live observations unpivoted into (event_type, concept_id, event_year).
 
     Each live row yields its question, and its coded answer when it has one.
+    Columns named in ``keep`` are carried along unchanged.
     """
     stacked = live_rows(obs).select(
         event_year("obs_datetime").alias("event_year"),
+        *keep,
         F.inline(
             F.array(
                 F.struct(F.lit(OBS_CONCEPT).alias("event_type"), F.col("concept_id")),
@@ -114,14 +116,14 @@ def obs_roles(obs: DataFrame) -> DataFrame:
         ),
     )
     return stacked.filter((F.col("event_type") != F.lit(OBS_VALUE)) | F.col("concept_id").isNotNull()).select(
-        "event_type", "concept_id", "event_year"
+        "event_type", "concept_id", "event_year", *keep
     )
 
 
-def order_roles(orders: DataFrame) -> DataFrame:
-    """Live orders as (event_type, concept_id, event_year)."""
+def order_roles(orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Live orders as (event_type, concept_id, event_year), plus the ``keep`` columns."""
     return live_rows(orders).select(
-        F.lit(ORDER).alias("event_type"), "concept_id", event_year("date_created").alias("event_year")
+        F.lit(ORDER).alias("event_type"), "concept_id", event_year("date_created").alias("event_year"), *keep
     )
 
 
@@ -146,3 +148,25 @@ def usage_counts(obs: DataFrame, orders: DataFrame) -> DataFrame:
         .groupBy("event_type", "concept_id", "event_year")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def distinct_patients_per_concept_year(obs: DataFrame, orders: DataFrame) -> DataFrame:
+    """Uses and distinct patients per role, concept and year.
+
+    ``obs`` must carry ``person_id`` and ``orders`` ``patient_id`` (the same
+    ids).  Row counts over-weight patients measured many times; the patient
+    count says how many people a concept touches.  Columns: event_type,
+    concept_id, event_year, n, patients.
+
+    The distinct count is planned in two steps: rows are first combined per
+    (role, concept, year, patient) and shuffled on all four, so a concept
+    that holds a large share of the rows is spread over its patients; the
+    per-task results are then counted and shuffled on (role, concept, year).
+    """
+    from_obs = obs_roles(obs.withColumnRenamed("person_id", "patient_id"), keep=("patient_id",))
+    from_orders = order_roles(orders, keep=("patient_id",))
+    return (
+        from_obs.unionByName(from_orders)
+        .groupBy("event_type", "concept_id", "event_year")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("patient_id").alias("patients"))
+    )

@@ -149,15 +149,21 @@ def conform_column(name: str, kind: str) -> Column:
 # observation was made.  Incremental jobs use it to pick up new rows.
 ENTRY_TIME: dict[str, str] = {"obs": "date_created", "clinical_orders": "date_created"}
 
+# The patient a fact row belongs to; the same ids in both fact tables.
+PATIENT: dict[str, str] = {"obs": "person_id", "clinical_orders": "patient_id"}
 
-def conform(df: DataFrame, table: str, with_entry_time: bool = False) -> DataFrame:
+
+def conform(df: DataFrame, table: str, with_entry_time: bool = False, with_patient: bool = False) -> DataFrame:
     """Select the declared columns of ``table`` from ``df`` with declared types.
 
     Extra columns are ignored; a missing declared column is an error.  With
     ``with_entry_time`` a fact table also keeps its entry-time column (as
-    TIMESTAMP_NTZ) when it is not declared already.
+    TIMESTAMP_NTZ), and with ``with_patient`` its patient id (as BIGINT),
+    when they are not declared already.
     """
     columns = list(TABLE_COLUMNS[table])
     if with_entry_time and ENTRY_TIME[table] not in dict(columns):
         columns.append((ENTRY_TIME[table], "timestamp_ntz"))
+    if with_patient and PATIENT[table] not in dict(columns):
+        columns.append((PATIENT[table], "bigint"))
     return df.select(*[conform_column(name, kind) for name, kind in columns])

@@ -19,12 +19,15 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def read_parquet_table(spark: SparkSession, folder: str, table: str, with_entry_time: bool = False) -> DataFrame:
+def read_parquet_table(
+    spark: SparkSession, folder: str, table: str, with_entry_time: bool = False, with_patient: bool = False
+) -> DataFrame:
     """One source table from a snapshot folder, with its declared schema.
 
-    ``with_entry_time`` keeps a fact table's entry time as well.
+    ``with_entry_time`` keeps a fact table's entry time as well, and
+    ``with_patient`` its patient id.
     """
-    return conform(spark.read.parquet(table_path(folder, table)), table, with_entry_time)
+    return conform(spark.read.parquet(table_path(folder, table)), table, with_entry_time, with_patient)
 
 
 def read_raw_parquet_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -13,8 +13,10 @@ import re
 import pytest
 
 from concept_usage import read_parquet_tables
-from concept_usage.operators.usage import usage_counts, used_concept_ids
+from concept_usage.operators.timeliness import late_entry_lag_by_year
+from concept_usage.operators.usage import distinct_patients_per_concept_year, usage_counts, used_concept_ids
 from concept_usage.plans.prevalence import concept_dictionary, mapping_list, prevalence_report
+from concept_usage.sources.parquet import read_parquet_table
 
 # Plan nodes that must never appear: row-at-a-time or Arrow Python
 # evaluation, and joins that pair every row with every row.
@@ -97,3 +99,21 @@ def test_no_python_evaluation_or_pairing_joins(tables, build):
     plan = formatted_plan(build(tables))
     for node in SLOW_NODES:
         assert node not in plan
+
+
+def test_distinct_patients_spread_hot_concepts_over_patients(spark, sf0001):
+    obs = read_parquet_table(spark, sf0001, "obs", with_patient=True)
+    orders = read_parquet_table(spark, sf0001, "clinical_orders", with_patient=True)
+    plan = formatted_plan(distinct_patients_per_concept_year(obs, orders))
+    assert len(scans_of(plan, "obs")) == 1
+    assert "Expand" not in plan
+    exchanges = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert any("patient_id" in keys for keys in exchanges)
+    assert any("patient_id" not in keys for keys in exchanges)
+
+
+def test_entry_lag_reads_obs_once_and_shuffles_no_rows(spark, sf0001):
+    plan = formatted_plan(late_entry_lag_by_year(read_parquet_table(spark, sf0001, "obs", with_entry_time=True)))
+    assert len(scans_of(plan, "obs")) == 1
+    assert "partial_count(1)" in plan
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
