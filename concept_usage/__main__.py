@@ -1,6 +1,7 @@
 """Command line: export the concept prevalence report as CSV.
 
-Run with ``spark-submit -m concept_usage ...`` or ``python -m concept_usage``.
+Run with ``python -m concept_usage ...``, or on a cluster with
+``spark-submit --py-files concept_usage.zip concept_usage/__main__.py ...``.
 Every option can also be set by an environment variable (named in
 ``--help``); an option given on the command line wins.  The source is either
 a MySQL/MariaDB database over JDBC (the driver jar must be on Spark's class
