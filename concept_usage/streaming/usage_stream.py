@@ -11,7 +11,9 @@ Each micro-batch emits the changed counts (update mode) and
 ``foreachBatch`` merges them into a :class:`VersionedTable` under the
 micro-batch id.  Spark's checkpoint records which files each micro-batch
 read, and the table's commit log records which micro-batches were merged,
-so a restart after a failure neither skips nor double-counts rows.
+so a restart after a failure neither skips nor double-counts rows.  A
+replayed micro-batch is still run to the end (its aggregation state must be
+committed) but is not merged again.
 
 For the report, each micro-batch also looks up the dictionary rows of the
 concepts it counted in the static dictionary tables (a stream-static join)
@@ -21,6 +23,8 @@ with its first live use.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -68,6 +72,24 @@ def report_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, REPORT_SCHEMA, REPORT_KEY)
 
 
+def merge_micro_batch(
+    table: VersionedTable,
+    changed: DataFrame,
+    batch_key: str,
+    rows_for: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+) -> None:
+    """Merge the rows built from one micro-batch's changed counts into ``table``.
+
+    A batch that the table already holds (replayed after a restart) is still
+    run to the end, into the no-op sink, so that the stream's aggregation
+    state is committed for it; it writes nothing to the table.
+    """
+    if table.applied(batch_key):
+        changed.write.format("noop").mode("overwrite").save()
+        return
+    table.merge(rows_for(changed), batch_key, how=REPLACE)
+
+
 def start_usage_counts_stream(
     obs_stream: DataFrame,
     orders_stream: DataFrame,
@@ -79,7 +101,7 @@ def start_usage_counts_stream(
     """Start the stream that keeps ``table`` equal to the counts of all rows so far."""
 
     def merge_batch(changed: DataFrame, batch_id: int) -> None:
-        table.merge(changed, f"{checkpoint}#{batch_id}", how=REPLACE)
+        merge_micro_batch(table, changed, f"{checkpoint}#{batch_id}")
 
     writer = (
         usage_counts(obs_stream, orders_stream)
@@ -108,11 +130,13 @@ def start_report_stream(
     are not read.
     """
 
+    def report_rows(changed: DataFrame) -> DataFrame:
+        return dictionary_section(dictionary, changed, escape).unionByName(count_sections(changed))
+
     def merge_batch(changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()
         try:
-            rows = dictionary_section(dictionary, changed, escape).unionByName(count_sections(changed))
-            table.merge(rows, f"{checkpoint}#{batch_id}", how=REPLACE)
+            merge_micro_batch(table, changed, f"{checkpoint}#{batch_id}", report_rows)
         finally:
             changed.unpersist()
 
@@ -139,6 +163,7 @@ __all__ = [
     "count_table",
     "counts_in_report_layout",
     "fact_stream",
+    "merge_micro_batch",
     "report_table",
     "start_report_stream",
     "start_usage_counts_stream",
