@@ -2,8 +2,9 @@
 
 Instead of recounting all history, the stored counts are built once from
 the fact rows entered before a cutoff, and later refreshed by counting only
-the rows entered since (plus rows whose entry time is unknown) and adding
-those counts to the stored groups.  Fact rows entered late (months after
+the rows entered in the next window of entry time (the first refresh also
+takes the rows whose entry time is unknown) and adding those counts to the
+stored groups.  Fact rows entered late (months after
 their observation time) simply add to their own year's group.
 
 Each refresh is recorded in the table's commit log under the entry-time
@@ -27,8 +28,14 @@ def _entered_before(cutoff: datetime.datetime) -> Column:
     return F.col("date_created") < F.lit(cutoff).cast("timestamp_ntz")
 
 
-def _entered_from(start: datetime.datetime) -> Column:
-    return F.col("date_created").isNull() | (F.col("date_created") >= F.lit(start).cast("timestamp_ntz"))
+def _entered_within(
+    since: datetime.datetime, until: datetime.datetime | None, with_unknown_entry_time: bool
+) -> Column:
+    entered = F.col("date_created")
+    window = entered >= F.lit(since).cast("timestamp_ntz")
+    if until is not None:
+        window = window & (entered < F.lit(until).cast("timestamp_ntz"))
+    return entered.isNull() | window if with_unknown_entry_time else window
 
 
 def build_counts(table: VersionedTable, obs: DataFrame, orders: DataFrame, cutoff: datetime.datetime) -> bool:
@@ -41,10 +48,28 @@ def build_counts(table: VersionedTable, obs: DataFrame, orders: DataFrame, cutof
     return table.replace_all(counts, f"entered-before:{cutoff.isoformat()}")
 
 
-def merge_new_rows(table: VersionedTable, obs: DataFrame, orders: DataFrame, since: datetime.datetime) -> bool:
-    """Add the counts of fact rows entered at or after ``since`` (or at an unknown time).
-
+def merge_new_rows(
+    table: VersionedTable,
+    obs: DataFrame,
+    orders: DataFrame,
+    since: datetime.datetime,
+    until: datetime.datetime | None = None,
+    with_unknown_entry_time: bool = True,
+) -> bool:
+    """Add the counts of fact rows entered at or after ``since`` (and before ``until``).
+
+    Successive refreshes take adjacent windows, ``[c0, c1)``, ``[c1, c2)``,
+    ..., the last one open-ended, so no row is counted twice.  Rows whose
+    entry time is unknown fit no window: they are added by the refresh run
+    with ``with_unknown_entry_time`` (the default), which should be the
+    first after :func:`build_counts`; pass False for the later ones.
     Returns False when this refresh was already merged.
     """
-    counts = usage_counts(obs.filter(_entered_from(since)), orders.filter(_entered_from(since)))
-    return table.merge(counts, f"entered-from:{since.isoformat()}", how=ADD)
+    condition = _entered_within(since, until, with_unknown_entry_time)
+    counts = usage_counts(obs.filter(condition), orders.filter(condition))
+    key = f"entered-from:{since.isoformat()}"
+    if until is not None:
+        key += f":until:{until.isoformat()}"
+    if with_unknown_entry_time:
+        key += ":with-unknown-entry-time"
+    return table.merge(counts, key, how=ADD)
