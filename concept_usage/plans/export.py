@@ -117,18 +117,22 @@ def dump_tables(
     dialect: str = "unix",
     encoding: str = "utf8",
     overwrite: bool = False,
-    layout: str = FILE,
+    layout: str | Mapping[str, str] = FILE,
 ) -> list[tuple[str, int]]:
     """Write each table whole and unchanged to ``<output_dir>/<table>.csv``.
 
     Every stored column is written, in table order.  Returns (table name,
     data lines written) per table; an existing file is skipped (0 lines)
-    unless ``overwrite`` is set.  ``layout="folder"`` writes each table as a
-    folder of parts in parallel, for tables too large for one writer.
+    unless ``overwrite`` is set.  ``layout`` is ``"file"`` (one writer per
+    table), ``"folder"`` (a folder of parts per table, written in parallel),
+    or a mapping from table name to either, the rest as files.  At scale,
+    dump the fact tables as folders: ``layout={"obs": "folder",
+    "clinical_orders": "folder"}``.
     """
     written = []
     for name, df in tables.items():
-        result = write_csv(df, target_path(output_dir, name), dialect, encoding, overwrite, layout)
+        table_layout = layout if isinstance(layout, str) else layout.get(name, FILE)
+        result = write_csv(df, target_path(output_dir, name), dialect, encoding, overwrite, table_layout)
         log.info("%s: %s rows written to %s", name, result.rows, result.target)
         written.append((name, result.rows))
     return written

@@ -15,6 +15,7 @@ import os
 import pytest
 from pyspark.sql import types as T
 
+from concept_usage.plans.export import dump_tables
 from concept_usage.sinks.csv import FOLDER, UnencodableTextError, read_csv_text, write_csv
 
 SCHEMA = T.StructType(
@@ -138,3 +139,15 @@ def test_folder_layout_reads_back_every_row(spark, scratch):
     back = read_csv_text(spark, target, [f.name for f in SCHEMA.fields], "excel")
     as_text = [tuple("" if v is None else str(v) for v in row) for row in rows]
     assert sorted(tuple(r) for r in back.collect()) == sorted(as_text)
+
+
+def test_dump_writes_facts_as_folders_and_the_rest_as_files(spark, scratch):
+    facts = spark.createDataFrame(ROWS, SCHEMA).repartition(3)
+    lookup = spark.createDataFrame(ROWS[:2], SCHEMA)
+    written = dump_tables({"facts": facts, "lookup": lookup}, scratch, layout={"facts": FOLDER})
+    assert written == [("facts", len(ROWS)), ("lookup", 2)]
+    assert os.path.isdir(os.path.join(scratch, "facts.csv"))
+    with open(os.path.join(scratch, "lookup.csv"), "rb") as f:
+        assert f.read() == python_csv(ROWS[:2], "unix")
+    back = read_csv_text(spark, os.path.join(scratch, "facts.csv"), [f.name for f in SCHEMA.fields])
+    assert back.count() == len(ROWS)
