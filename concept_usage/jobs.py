@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concept_usage.operators import analytics, dictionary, filters, quality, timeliness, usage
+from concept_usage.operators import analytics, dictionary, double_entries, filters, quality, timeliness, usage
 from concept_usage.plans import export, prevalence
 from concept_usage.session import fresh_work_dir
 from concept_usage.sinks.csv import FOLDER
@@ -225,6 +225,19 @@ def late_entry_lag_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return timeliness.late_entry_lag_by_year(read_parquet_table(spark, folder, "obs", with_entry_time=True))
 
 
+def duplicate_fact_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations and orders that repeat the row entered just before them.
+
+    Every stored column other than the row id and the entry time is compared.
+    Columns: table_name, row_id, previous_row_id, seconds_after, voided.
+    """
+    found = []
+    for table, row_id in (("obs", "obs_id"), ("clinical_orders", "order_id")):
+        repeats = double_entries.double_entries(read_raw_parquet_table(spark, folder, table), row_id, "date_created")
+        found.append(repeats.select(F.lit(table).alias("table_name"), "*"))
+    return found[0].unionByName(found[1])
+
+
 # -- report ----------------------------------------------------------------------
 
 
