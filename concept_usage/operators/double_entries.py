@@ -19,8 +19,8 @@ also emits its first and last row.  Those two rows per task are all that is
 combined across tasks, to compare each range's first row with the previous
 range's last.  No group is collected and no pairs are formed, and because
 row ids are unique, the ranges stay balanced whatever the data holds.  The
-sort finds its ranges by sampling the narrow rows once before the shuffle,
-so the fact table is read twice, but only its columns are carried.
+sort samples its input once to find the ranges, so the fact table is read
+twice; only the narrow fingerprint rows are shuffled.
 """
 
 from __future__ import annotations
