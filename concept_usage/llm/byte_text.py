@@ -63,7 +63,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, and len + 1 offsets into them. A null text is empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = texts.fill_null("").cast(pa.large_binary())
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if not len(texts) or offsets[-1] == offsets[0]:
         return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
@@ -127,10 +127,11 @@ def find_spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tup
 
 
 def find_words(texts: pa.Array, inside: np.ndarray, lower: bool = True) -> Words:
-    """Every word of every text: maximal runs of bytes in the class ``inside``."""
+    """Every word of every text: maximal runs of bytes in the class ``inside``, after lower-casing A-Z."""
     data, offsets = text_bytes(texts)
+    data = LOWER[data] if lower else data
     start, end, first = find_spans(data, offsets, inside)
-    total = running_hash(LOWER[data] if lower else data)
+    total = running_hash(data)
     return Words(start, end, first, span_hash(total, start, end))
 
 
