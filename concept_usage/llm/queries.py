@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from concept_usage.llm.decontamination import find_contamination
 from concept_usage.llm.language_id import identify_languages, learn_languages
+from concept_usage.llm.lm_scoring import score_documents
 from concept_usage.llm.packing import pack_documents
 from concept_usage.llm.quality import judge_quality
 from concept_usage.llm.token_files import read_token_digests, write_token_files
@@ -73,3 +74,11 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The quality measures of every document and whether it is kept."""
     return judge_quality(documents(spark, folder)).drop("lang", "source")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The language-model score of every document, learned from six sevenths of them."""
+    scores = score_documents(documents(spark, folder), ~in_fold(7))
+    return scores.withColumn("held_out", in_fold(7)).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
