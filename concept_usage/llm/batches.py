@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from concept_usage.llm.byte_text import slices
 
@@ -37,38 +39,45 @@ class Batches:
     """Documents in numbered batches: ``batch``, and the arrays ``doc_id``, ``text`` and ``role``."""
 
     rows: DataFrame
-    table: str
-    ranges: int
+    ranges: int  # tasks among which the n-grams of the corpus are shared out
 
-    def drop(self) -> None:
-        """Remove the table; call it once the results that read it are written."""
-        self.rows.sparkSession.sql(f"drop table {self.table}")
 
+@contextmanager
+def batch_documents(docs: DataFrame, role: Column | None = None, carry: list[str] | None = None) -> Iterator[Batches]:
+    """``doc_id`` and ``text`` of all rows as a table of batches. A null text becomes empty.
 
-def batch_documents(docs: DataFrame, role: Column | None = None) -> Batches:
-    """Write ``doc_id`` and ``text`` of all rows as a table of batches. A null text becomes empty.
-
-    ``role`` is a number that the operator wants to know of each document.
+    ``role`` is a number that the operator wants to know of each document;
+    ``carry`` names further columns to keep, as structs in the array ``rest``. The
+    table is dropped at the end of the ``with`` block, so write results within it.
     """
     spark = docs.sparkSession
     text, role = F.coalesce("text", F.lit("")), F.lit(0) if role is None else role
-    docs = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), role.cast("int").alias("role"))
+    rest = F.struct(*carry) if carry else F.struct(F.lit(0).alias("none"))
+    docs = docs.select(
+        F.col("doc_id").cast("bigint"), text.alias("text"), role.cast("int").alias("role"), rest.alias("rest")
+    )
+    schema = StructType([StructField("batch", LongType()), *(StructField(f.name, ArrayType(f.dataType)) for f in docs.schema)])
     size = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
 
+    docs_columns = docs.columns
+
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         for number, batch in enumerate(slices(batches, most=BATCH_BYTES)):
             whole = pa.array([0, batch.num_rows], pa.int32())
-            columns = [pa.ListArray.from_arrays(whole, batch.column(c)) for c in ("doc_id", "text", "role")]
+            columns = [pa.ListArray.from_arrays(whole, batch.column(c)) for c in docs_columns]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([part << 32 | number]), *columns], ["batch", "doc_id", "text", "role"]
+                [pa.array([part << 32 | number]), *columns], ["batch", *docs_columns]
             )
 
     table = f"document_batches_{uuid.uuid4().hex}"
-    rows = docs.mapInArrow(gather, "batch bigint, doc_id array<bigint>, text array<string>, role array<int>")
+    rows = docs.mapInArrow(gather, schema)
     writer = rows.write.format("parquet").option("compression", "zstd")
     writer.bucketBy(1 + size // BUCKET_BYTES, "batch").saveAsTable(table)
-    return Batches(spark.table(table), table, 1 + size // RANGE_BYTES)
+    try:
+        yield Batches(spark.table(table), 1 + size // RANGE_BYTES)
+    finally:
+        spark.sql(f"drop table {table}")
 
 
 def each_document_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Array, pa.Array]]:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from concept_usage.llm.batches import (
     Arrays,
+    Batches,
     ask,
     batch_documents,
     each_document_batch,
@@ -106,7 +107,11 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
     """
     tunes = F.pmod(F.xxhash64("doc_id"), F.lit(16)) == 0
     role = F.when(~F.coalesce(is_training, F.lit(True)), SCORE).when(tunes, TUNE).otherwise(TRAIN)
-    corpus = batch_documents(docs, role)
+    with batch_documents(docs, role) as corpus:
+        return staged(_score(corpus), "scores")
+
+
+def _score(corpus: Batches) -> DataFrame:
     ranges = corpus.ranges
 
     def send_words(fields: dict, ids: pa.Array, texts: pa.Array) -> Arrays:
@@ -167,10 +172,7 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
                 ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
             )
 
-    scores = answered.mapInArrow(
+    return answered.mapInArrow(
         score,
         "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
     )
-    scores = staged(scores, "scores")
-    corpus.drop()
-    return scores

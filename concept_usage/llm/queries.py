@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concept_usage.llm.batches import batch_documents
 from concept_usage.llm.decontamination import find_contamination
 from concept_usage.llm.language_id import identify_languages, learn_languages
 from concept_usage.llm.lm_scoring import score_documents
 from concept_usage.llm.packing import pack_documents
 from concept_usage.llm.quality import judge_quality
+from concept_usage.llm.repeated_passages import remove_repeats
+from concept_usage.llm.staging import staged
 from concept_usage.llm.token_files import read_token_digests, write_token_files
 from concept_usage.llm.tokens import tokenizer_spec
 from concept_usage.llm.warc import read_pages, write_archives
@@ -82,3 +85,14 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.withColumn("held_out", in_fold(7)).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one has."""
+    with batch_documents(documents(spark, folder)) as corpus:
+        return staged(
+            remove_repeats(corpus).select(
+                "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+            ),
+            "documents-without-repeats",
+        )
