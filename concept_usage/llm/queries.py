@@ -13,6 +13,7 @@ from concept_usage.llm.batches import batch_documents
 from concept_usage.llm.decontamination import find_contamination
 from concept_usage.llm.language_id import identify_languages, learn_languages
 from concept_usage.llm.lm_scoring import score_documents
+from concept_usage.llm.ngram_join import near_duplicates
 from concept_usage.llm.packing import pack_documents
 from concept_usage.llm.quality import judge_quality
 from concept_usage.llm.repeated_passages import remove_repeats
@@ -96,3 +97,9 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
             ),
             "documents-without-repeats",
         )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of four-word phrases are 85% alike."""
+    found = near_duplicates(documents(spark, folder), size=4, percent=85)
+    return found.withColumnRenamed("n_ngrams", "n_shingles")
