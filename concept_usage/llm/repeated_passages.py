@@ -181,14 +181,21 @@ def _compare_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             known, known_doc = keys[example[chosen]], earliest[chosen]
 
 
-def remove_repeats(corpus: Batches) -> DataFrame:
+def whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """``gone``, extended to every byte of a UTF-8 character that would lose one."""
+    character = np.cumsum((data & 0xC0) != 0x80)
+    return (np.bincount(character, gone, minlength=1) > 0)[character] if len(data) else gone
+
+
+def remove_repeats(corpus: Batches, characters: bool = False) -> DataFrame:
     """Every document without the bytes that repeat an earlier document.
 
     Columns: ``doc_id``, ``kept`` (the remaining bytes, joined), ``n_bytes``,
     ``n_removed``, ``n_spans`` (maximal removed runs) and ``rest``, the columns the
     batches carry. Overlapping repeats count as one run, and all strings are
     compared as they stand in the input. Rows with equal ids are not earlier than
-    each other; a missing id is earlier than any other.
+    each other; a missing id is earlier than any other. With ``characters``, a
+    character that loses a byte goes as a whole, so ``kept`` stays readable text.
     """
     ranges = corpus.ranges
     columns = [("<u8", 5), ("<u8", 8), ("<i8", 8)]
@@ -240,6 +247,7 @@ def remove_repeats(corpus: Batches) -> DataFrame:
             depth = np.bincount(np.concatenate(begins), minlength=n + 1)
             depth -= np.bincount(np.concatenate(ends), minlength=n + 1)
             gone = np.cumsum(depth[:n]) > 0
+            gone = whole_characters(found.data, gone) if characters else gone
             run = gone.copy()
             run[1:] &= ~gone[:-1]
             starts = found.offsets[:-1][np.diff(found.offsets) > 0]
