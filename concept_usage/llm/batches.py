@@ -26,8 +26,8 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from concept_usage.llm.byte_text import slices
 
-BATCH_BYTES = 4 << 20
-BUCKET_BYTES = 24 << 20
+BATCH_BYTES = 2 << 20
+BUCKET_BYTES = 16 << 20
 #: Bytes of text whose n-grams are answered for by one task.
 RANGE_BYTES = 16 << 20
 

@@ -19,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concept_usage.llm.byte_text import ALPHANUMERIC, find_words
+from concept_usage.llm.byte_text import ALPHANUMERIC, find_words, ragged
 from concept_usage.llm.staging import add_columns, staged
-from concept_usage.llm.tokens import ragged
 
 WINDOW = 10
 #: Characters of benchmark text indexed at once; an index takes about ten times as many bytes.

@@ -37,18 +37,24 @@ from concept_usage.llm.batches import (
     read_answers,
     with_answers,
 )
-from concept_usage.llm.byte_text import NOT_SPACE, find_words, mix, window_hash
+from concept_usage.llm.byte_text import (
+    NOT_SPACE,
+    binary_rows,
+    find_words,
+    joined_rows,
+    mix,
+    ragged,
+    window_hash,
+)
 from concept_usage.llm.components import connected_components
 from concept_usage.llm.staging import staged
-from concept_usage.llm.token_files import binary_rows, joined_rows
-from concept_usage.llm.tokens import ragged
 
 #: N-grams of the sets that one task compares.
 BLOCK_NGRAMS = 2_000_000
 #: Low bytes of an n-gram's hash kept for comparing sets.
 KEPT_BYTES = 6
-#: N-grams of a set whose overlaps are counted at once, in hash order.
-FRAGMENT_NGRAMS = 1024
+#: Occurrences of a set's n-grams in other sets that are counted at once, in hash order.
+FRAGMENT_ENTRIES = 500_000
 
 
 class _Sets:
@@ -153,8 +159,8 @@ def group_similar(sets: np.ndarray, first: np.ndarray, cluster: np.ndarray, perc
         mine = np.sort(gram[first[i] : first[i + 1]])
         mine = mine[length[mine] > 1]
         overlap = np.zeros(n, np.int64)
-        for k in range(0, len(mine), FRAGMENT_NGRAMS):
-            fragment = mine[k : k + FRAGMENT_NGRAMS]
+        cuts = np.flatnonzero(np.diff(np.cumsum(length[mine]) // FRAGMENT_ENTRIES)) + 1
+        for fragment in np.split(mine, cuts):
             overlap += np.bincount(holders[ragged(starts[fragment], length[fragment])], minlength=n)
         similar = np.flatnonzero((100 * overlap >= percent * (size[i] + size - overlap)) & (overlap > 0))
         groups = np.unique(np.append(root[similar], root[i]))

@@ -20,9 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from concept_usage.llm.byte_text import slices
+from concept_usage.llm.byte_text import ragged, slices
 from concept_usage.llm.staging import staged
-from concept_usage.llm.tokens import bulk_tokenizer, ragged
+from concept_usage.llm.tokens import bulk_tokenizer
 
 PIECES = "doc_id bigint, piece int, start bigint, length int, ids_crc32 bigint, part int, nth bigint"
 #: Configurations priced by multiplicative weights before rounding.

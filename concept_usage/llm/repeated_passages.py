@@ -34,10 +34,15 @@ from concept_usage.llm.batches import (
     read_answers,
     with_answers,
 )
-from concept_usage.llm.byte_text import running_hash, span_hash, text_bytes
+from concept_usage.llm.byte_text import (
+    binary_rows,
+    joined_rows,
+    ragged,
+    running_hash,
+    span_hash,
+    text_bytes,
+)
 from concept_usage.llm.staging import staged
-from concept_usage.llm.token_files import binary_rows, joined_rows
-from concept_usage.llm.tokens import ragged
 
 LENGTH = 50
 PHRASE = 24

@@ -21,8 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from concept_usage.llm.byte_text import slices
-from concept_usage.llm.tokens import bulk_tokenizer, ragged
+from concept_usage.llm.byte_text import binary_rows, joined_rows, ragged, slices
+from concept_usage.llm.tokens import bulk_tokenizer
 
 BLOCK = 1024
 #: Values in a word, by selector; each gets 60 // n bits.
@@ -177,20 +177,6 @@ def write_token_files(docs: DataFrame, path: str, spec: str, end_id: int = 0) ->
     ordered.mapInArrow(encode, FILE_SCHEMA).write.parquet(path)
 
 
-def binary_rows(items: np.ndarray, first: np.ndarray) -> pa.Array:
-    """One binary value per run of items; run i is items[first[i]:first[i + 1]]."""
-    ends = (first * items.itemsize).astype(np.int32)
-    return pa.BinaryArray.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer(ends), pa.py_buffer(items)])
-
-
-def joined_rows(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """All items of a binary column, and how many each row has."""
-    column = column.cast(pa.large_binary())
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    return data.view(kind), np.diff(offsets) // np.dtype(kind).itemsize
-
-
 def read_ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a batch of file rows, and each document's offsets into them."""
     words, n_words = joined_rows(batch.column("words"), "<u8")

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from concept_usage.llm.byte_text import byte_class, running_hash, span_hash, text_bytes
+from concept_usage.llm.byte_text import byte_class, ragged, running_hash, span_hash, text_bytes
 
 #: Distinct pieces a worker remembers before it starts afresh; bounds its memory.
 MEMO_PIECES = 2_000_000
@@ -39,13 +39,6 @@ def tokenizer_spec(path: str | None = None) -> str:
         return f.read()
 
 
-def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The indices start, start + 1, ... of every run, one run after another."""
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    return np.arange(total) + np.repeat(starts - ends + lengths, lengths)
-
-
 class BulkTokenizer:
     """Encodes batches of texts; strings of special tokens in a text are ordinary text."""
 
