@@ -26,10 +26,12 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from concept_usage.llm.byte_text import slices
 
-BATCH_BYTES = 2 << 20
-BUCKET_BYTES = 16 << 20
+#: Sizes suit executors of a few gigabytes. Each batch sends at most one row to each range, so with
+#: larger executors and corpora, larger sizes keep the number of rows down.
+BATCH_BYTES = 1 << 20
+BUCKET_BYTES = 8 << 20
 #: Bytes of text whose n-grams are answered for by one task.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
 
 Arrays = list[np.ndarray]
 
