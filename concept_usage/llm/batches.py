@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from concept_usage.llm.byte_text import slices
+from concept_usage.llm.byte_text import release_memory, slices
 
 #: Sizes suit executors of a few gigabytes. Each batch sends at most one row to each range, so with
 #: larger executors and corpora, larger sizes keep the number of rows down.
@@ -89,6 +89,7 @@ def each_document_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dic
         for i in range(rows.num_rows):
             fields = {n: rows.column(n)[i] for n in others}
             yield fields, rows.column("doc_id")[i].values, rows.column("text")[i].values
+    release_memory()
 
 
 def to_planes(values: np.ndarray, width: int) -> bytes:
@@ -156,9 +157,13 @@ def ask(
             for part, (kind, w) in zip(parts, columns):
                 part.append(from_planes(raw[at : at + n * w], n, w, kind))
                 at += n * w
-        answers, totals = answer([np.concatenate(p) for p in parts])
+        arrays = [np.concatenate(p) for p in parts]
+        del parts
+        answers, totals = answer(arrays)
+        del arrays
         ends = np.cumsum(counts)
         data = [to_planes(answers[e - n : e], width) for n, e in zip(counts, ends)]
+        release_memory()
         rest = [[0] * len(totals)] * (len(counts) - 1)
         return pa.table(
             {

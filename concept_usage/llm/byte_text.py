@@ -8,6 +8,7 @@ hash, so each step is a NumPy call over the whole batch.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; bounds a task's memory whatever the batch size.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -27,7 +28,7 @@ def powers(n: int, of: str = "base") -> np.ndarray:
     have = _powers[of]
     if len(have) < n:
         step = BASE if of == "base" else _INVERSE
-        have = np.full(max(n, 2 * len(have)), step, np.uint64)
+        have = np.full(n + n // 8, step, np.uint64)
         have[0] = 1
         _powers[of] = np.multiply.accumulate(have)
     return _powers[of][:n]
@@ -71,6 +72,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def release_memory() -> None:
+    """Return memory that a finished task has freed to the system: Python workers live on between tasks."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches into runs of rows with about ``most`` bytes of text each."""
     for batch in batches:
@@ -82,6 +90,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int =
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+    release_memory()
 
 
 @dataclass

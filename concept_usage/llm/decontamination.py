@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concept_usage.llm.byte_text import ALPHANUMERIC, find_words, ragged
+from concept_usage.llm.byte_text import ALPHANUMERIC, find_words, ragged, slices
 from concept_usage.llm.staging import add_columns, staged
 
 WINDOW = 10
@@ -47,11 +47,10 @@ def count_words(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
 
     def count(batches):
         total = np.zeros(len(vocabulary), np.int64)
-        for batch in batches:
-            for k in range(0, batch.num_rows, 1000):
-                words = find_words(batch.column("text").slice(k, 1000), ALPHANUMERIC).hash
-                at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-                total += np.bincount(at[vocabulary[at] == words], minlength=len(vocabulary))
+        for batch in slices(batches):
+            words = find_words(batch.column("text"), ALPHANUMERIC).hash
+            at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
+            total += np.bincount(at[vocabulary[at] == words], minlength=len(vocabulary))
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["word", "n"])
 

@@ -37,6 +37,7 @@ from concept_usage.llm.batches import (
 from concept_usage.llm.byte_text import (
     binary_rows,
     joined_rows,
+    mix,
     ragged,
     running_hash,
     span_hash,
@@ -55,7 +56,7 @@ NO_ID = np.iinfo(np.int64).min
 class _Anchors:
     """Runs of strings of ``LENGTH`` bytes that share an anchor, in a batch of texts."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, ids: pa.Array):
         self.data, self.offsets = text_bytes(texts)
         total = running_hash(self.data)
         n = max(len(self.data) - LENGTH + 1, 0)
@@ -83,19 +84,30 @@ class _Anchors:
         last[:-1] = new[1:] | ~inside[1:]
         self.last = np.flatnonzero(last & inside)
         self.anchor = anchor[self.first]
-        self.phrase = phrases[self.anchor]
-        self.around = span_hash(total, self.first, self.last + LENGTH)
-        self.text = np.searchsorted(self.offsets, self.first, side="right") - 1
+        around = span_hash(total, self.first, self.last + LENGTH)
+        text = np.searchsorted(self.offsets, self.first, side="right") - 1
+        # anchors have small hashes, so they are hashed again to spread evenly over ranges
+        self._combine(mix(phrases[self.anchor]), around, ids.fill_null(NO_ID).to_numpy(zero_copy_only=False)[text])
 
+    def _combine(self, phrase: np.ndarray, around: np.ndarray, doc: np.ndarray) -> None:
+        """Ask once for anchors with the same surroundings, on behalf of the earliest document.
 
-def _ids(ids: pa.Array) -> np.ndarray:
-    """Document ids as integers; a missing id counts as smaller than all others."""
-    return ids.fill_null(NO_ID).to_numpy(zero_copy_only=False)
+        Monotonous texts and passages that many documents share would otherwise
+        send very many equal questions to one task.
+        """
+        coded = pa.array(mix(phrase ^ mix(around))).dictionary_encode()
+        self.question, n = coded.indices.to_numpy(), len(coded.dictionary)
+        earliest = np.full(n, np.iinfo(np.int64).max)
+        np.minimum.at(earliest, self.question, doc)
+        self.later = doc > earliest[self.question]
+        self.example = np.zeros(n, np.int64)
+        self.example[self.question] = np.arange(len(doc))
+        self.phrase, self.around, self.doc = phrase[self.example], around[self.example], earliest
 
 
 def _send_anchors(fields: dict, ids: pa.Array, texts: pa.Array) -> Arrays:
-    found = _Anchors(texts)
-    return [found.phrase, found.around, _ids(ids)[found.text]]
+    found = _Anchors(texts, ids)
+    return [found.phrase, found.around, found.doc]
 
 
 def _compare_anchors(arrays: Arrays) -> tuple[np.ndarray, list[int]]:
@@ -209,10 +221,11 @@ def remove_repeats(corpus: Batches, characters: bool = False) -> DataFrame:
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fields, ids, texts in each_document_batch(batches):
-            found = _Anchors(texts)
+            found = _Anchors(texts, ids)
             entry = np.flatnonzero(read_answers(fields["anchors"], found.phrase, ranges, 1, "u1") == UNSURE)
-            first, size = found.first[entry], found.last[entry] + LENGTH - found.first[entry]
-            anchor, fixed = found.anchor[entry], np.full(len(entry), PHRASE)
+            example = found.example[entry]
+            first, size = found.first[example], found.last[example] + LENGTH - found.first[example]
+            anchor, fixed = found.anchor[example], np.full(len(entry), PHRASE)
             phrase, around = (
                 binary_rows(found.data[ragged(s, n)], np.concatenate([[0], np.cumsum(n)]))
                 for s, n in ((anchor, fixed), (first, size))
@@ -220,7 +233,7 @@ def remove_repeats(corpus: Batches, characters: bool = False) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     phrase,
-                    pa.array(_ids(ids)[found.text[entry]]),
+                    pa.array(found.doc[entry]),
                     pa.array(np.full(len(entry), fields["batch"].as_py())),
                     pa.array(entry.astype(np.int32)),
                     around,
@@ -238,14 +251,18 @@ def remove_repeats(corpus: Batches, characters: bool = False) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fields, ids, texts in each_document_batch(batches):
-            found = _Anchors(texts)
-            certain = read_answers(fields["anchors"], found.phrase, ranges, 1, "u1") == REPEATED
+            found = _Anchors(texts, ids)
+            answers = read_answers(fields["anchors"], found.phrase, ranges, 1, "u1")
+            certain = found.later | (answers[found.question] == REPEATED)
             begins, ends = [found.first[certain]], [found.last[certain] + LENGTH]
             if fields["repeats"].is_valid:
                 parts = fields["repeats"].values.flatten()
-                entry, bits = (x.to_numpy() for x in parts)
+                entry, found_bits = (x.to_numpy() for x in parts)
+                bits = np.zeros(len(answers), np.int64)
+                bits[entry] = found_bits
+                bits = np.where(certain, 0, bits[found.question])
                 for place in range(LENGTH - PHRASE + 1):
-                    here = found.first[entry[(bits >> place) & 1 == 1]] + place
+                    here = found.first[(bits >> place) & 1 == 1] + place
                     begins.append(here)
                     ends.append(here + LENGTH)
             n = len(found.data)
