@@ -72,7 +72,7 @@ def parser() -> argparse.ArgumentParser:
     out.add_argument("--filename", default=None, help="file name without .csv (FILE_NAME)")
     out.add_argument("--csvdialect", choices=["unix", "excel", "excel-tab"], default=None, help="(CSV_DIALECT)")
     out.add_argument("--csvencoding", default=None, help="character encoding, e.g. utf8, latin-1 (CSV_ENCODING)")
-    out.add_argument("--overwrite", action="store_true", default=None, help="replace an existing report (OVERWRITE)")
+    out.add_argument("--overwrite", action=argparse.BooleanOptionalAction, default=None, help="replace an existing report (OVERWRITE)")
     out.add_argument(
         "--layout", choices=[FILE, FOLDER], default=None, help="one file, or a folder of parts written in parallel (CSV_LAYOUT)"
     )

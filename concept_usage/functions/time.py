@@ -19,7 +19,7 @@ def timestamp_text(c: Column | str) -> Column:
     database rows shows timestamps.
     """
     col = F.col(c) if isinstance(c, str) else c
-    whole = F.date_format(col, "yyyy-MM-dd HH:mm:ss")
-    return F.when(
-        F.date_format(col, "SSSSSS") == F.lit("000000"), whole
-    ).otherwise(F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    # the stored wall-clock value, whatever the session's time zone
+    parts = F.split(col.cast("string"), r"\.")
+    whole, fraction = parts[0], F.try_element_at(parts, F.lit(2))
+    return F.when(fraction.isNull(), whole).otherwise(F.concat(whole, F.lit("."), F.rpad(fraction, 6, "0")))

@@ -99,7 +99,7 @@ def export_report(
     spark = SparkSession.getActiveSession()
     target = settings.target
     if spark is not None and fs.exists(spark, target) and not settings.overwrite:
-        log.warning("skipping export because output %s already exists", target)
+        log.warning("%s is there already; no data was read", target)
         return CsvWrite(target, 0, True)
     source = tables() if callable(tables) else tables
     report = prevalence_report(source, escape)
@@ -111,13 +111,17 @@ def read_report_csv(spark: SparkSession, settings: ExportSettings) -> DataFrame:
     return read_csv_text(spark, settings.target, list(REPORT_COLUMN_NAMES), settings.dialect, settings.encoding)
 
 
+#: The layout of table dumps: parallel parts for the tables that grow with clinical activity.
+FACTS_IN_PARTS = {"obs": FOLDER, "clinical_orders": FOLDER}
+
+
 def dump_tables(
     tables: Mapping[str, DataFrame],
     output_dir: str,
     dialect: str = "unix",
     encoding: str = "utf8",
     overwrite: bool = False,
-    layout: str | Mapping[str, str] = FILE,
+    layout: str | Mapping[str, str] = FACTS_IN_PARTS,
 ) -> list[tuple[str, int]]:
     """Write each table whole and unchanged to ``<output_dir>/<table>.csv``.
 
@@ -125,9 +129,9 @@ def dump_tables(
     data lines written) per table; an existing file is skipped (0 lines)
     unless ``overwrite`` is set.  ``layout`` is ``"file"`` (one writer per
     table), ``"folder"`` (a folder of parts per table, written in parallel),
-    or a mapping from table name to either, the rest as files.  At scale,
-    dump the fact tables as folders: ``layout={"obs": "folder",
-    "clinical_orders": "folder"}``.
+    or a mapping from table name to either, the rest as files.  By default
+    the fact tables are written as folders, so that no one task writes a
+    table that grows with clinical activity.
     """
     written = []
     for name, df in tables.items():

@@ -131,18 +131,17 @@ REPORT_SCHEMA: T.StructType = struct_type(REPORT_COLUMNS)
 def conform_column(name: str, kind: str) -> Column:
     """Cast one source column to its declared type.
 
-    Text uses a plain cast.  Numbers, flags and timestamps use ``try_cast``
-    so that values a source cannot represent (a zero date, a flag stored as
-    text) become NULL instead of failing the job.  A zoned timestamp keeps
-    its wall-clock reading in the session time zone, and a boolean flag
-    becomes 0 or 1.  A cast to the type a column already has is removed by
+    A timestamp that cannot be represented (a zero date) becomes NULL.  An id
+    or flag that does not fit its type fails the job: as NULL it would drop
+    its row from every count.  A zoned timestamp keeps its wall-clock reading
+    in the session time zone, and a boolean flag becomes 0 or 1.  A cast to the type a column already has is removed by
     the optimizer, so nothing here needs the source's schema, and looking
     it up would cost a round trip to the planner per table.
     """
     col = F.col(name)
-    if kind == "string":
-        return col.cast(kind).alias(name)
-    return col.try_cast(kind).alias(name)
+    if kind.startswith("timestamp"):
+        return col.try_cast(kind).alias(name)
+    return col.cast(kind).alias(name)
 
 
 # Entry time of a fact row: when it was recorded, as opposed to when the

@@ -204,14 +204,16 @@ def write_csv(
         raise ValueError("layout must be 'file' or 'folder'")
     if fs.exists(spark, target):
         if not overwrite:
-            log.warning("skipping export because output %s already exists", target)
+            log.warning("%s is there already and is left as it is", target)
             return CsvWrite(target, 0, True)
         if layout == FOLDER or fs.is_dir(spark, target):
             raise FileExistsError(f"{target} is a folder; remove it before writing a new one")
-        log.warning("overwriting existing output file %s", target)
+        log.warning("%s will be replaced", target)
 
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     text = checked_for_charset(as_text(df), charset, strings)
+    if d.line_sep == "\r\n":  # the writer turns each LF of a field into CRLF, so a stored CRLF goes in as LF
+        text = text.withColumns({c: F.replace(text[c], F.lit("\r\n"), F.lit("\n")) for c in strings})
     counter = Observation(f"csv_rows_{uuid.uuid4().hex}")
     text = text.observe(counter, F.count(F.lit(1)).alias("rows"))
     if layout == FILE:

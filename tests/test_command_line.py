@@ -8,6 +8,7 @@ import os
 import pytest
 
 from concept_usage.__main__ import jdbc_url, main, parser
+from concept_usage.plans.export import ExportSettings
 from concept_usage.plans.prevalence import prevalence_report
 from concept_usage.sources.parquet import read_parquet_tables
 
@@ -38,3 +39,9 @@ def test_jdbc_url_from_parts(monkeypatch):
     assert jdbc_url(args) == "jdbc:mariadb://db:3307/site"
     monkeypatch.setenv("CHUNK_SIZE", "100000")
     assert parser().parse_args([]).chunksize == 100000
+
+
+def test_overwrite_argument_beats_the_environment(monkeypatch):
+    for argument, variable, expected in (("--overwrite", "0", True), ("--no-overwrite", "1", False)):
+        monkeypatch.setenv("OVERWRITE", variable)
+        assert ExportSettings.resolve({"overwrite": parser().parse_args([argument]).overwrite}).overwrite is expected

@@ -151,3 +151,22 @@ def test_dump_writes_facts_as_folders_and_the_rest_as_files(spark, scratch):
         assert f.read() == python_csv(ROWS[:2], "unix")
     back = read_csv_text(spark, os.path.join(scratch, "facts.csv"), [f.name for f in SCHEMA.fields])
     assert back.count() == len(ROWS)
+
+
+def test_stored_timestamps_and_line_breaks_are_written_as_they_are(spark, scratch):
+    """A time that New York's clocks skip, with and without microseconds, and a field that holds CRLF."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql(
+            "select * from values ('a\r\nb', timestamp_ntz'2021-03-14 02:30:00'),"
+            " ('c', timestamp_ntz'2021-03-14 02:30:00.000120') t(name, at)"
+        )
+        for dialect in ("unix", "excel", "excel-tab"):
+            target = f"{scratch}/{dialect}.csv"
+            write_csv(df.coalesce(1), target, dialect, "utf8")
+            with open(target, newline="", encoding="utf8") as f:
+                rows = list(csv.reader(f, delimiter="\t" if dialect == "excel-tab" else ","))
+            assert rows[1:] == [["a\r\nb", "2021-03-14 02:30:00"], ["c", "2021-03-14 02:30:00.000120"]]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
