@@ -8,17 +8,19 @@ Export jobs write into a fresh folder under the session's checkpoint folder
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concept_usage.operators import analytics, dictionary, double_entries, filters, quality, timeliness, usage
+from concept_usage.operators.report import count_sections
 from concept_usage.plans import export, prevalence
 from concept_usage.session import fresh_work_dir
 from concept_usage.sinks.csv import FOLDER
 from concept_usage.sources.parquet import read_parquet_table, read_parquet_tables, read_raw_parquet_table
 from concept_usage.schema import TABLE_NAMES
 from concept_usage.streaming import upsert
-from concept_usage.streaming.usage_stream import count_table, counts_in_report_layout
 
 # -- scans -------------------------------------------------------------------
 
@@ -225,10 +227,27 @@ def late_entry_lag_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return timeliness.late_entry_lag_by_year(read_parquet_table(spark, folder, "obs", with_entry_time=True))
 
 
+def recorded_value_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    """Kinds of value recorded per question concept, against its stated datatype."""
+    t = read_parquet_tables(spark, folder)
+    return quality.recorded_value_kinds(read_raw_parquet_table(spark, folder, "obs"), t.concept, t.concept_datatype)
+
+
+def yearly_usage_by_external_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly use per code of each external terminology."""
+    t = read_parquet_tables(spark, folder)
+    return analytics.yearly_usage_by_external_code(
+        usage.usage_counts(t.obs, t.clinical_orders),
+        t.concept,
+        t.concept_reference_map,
+        t.concept_reference_term,
+        t.concept_reference_source,
+    )
+
+
 def duplicate_fact_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """Observations and orders that repeat the row entered just before them.
+    """Observations and orders that repeat an earlier entry of the same content.
 
-    Every stored column other than the row id and the entry time is compared.
     Columns: table_name, row_id, previous_row_id, seconds_after, voided.
     """
     found = []
@@ -397,14 +416,15 @@ def usage_counts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly counts stored from older rows, then refreshed with newer ones.
 
     The cutoff is the median entry time of the observations, so both the
-    initial build and the refresh have rows to count.  The refresh runs
-    twice; the second run is recognised and adds nothing.
+    initial build and the refresh have rows to count; the refresh ends just
+    after the last entry time.  It runs twice; the second run adds nothing.
     """
     obs = read_parquet_table(spark, folder, "obs", with_entry_time=True)
     orders = read_parquet_table(spark, folder, "clinical_orders", with_entry_time=True)
-    cutoff = obs.agg(F.percentile_approx("date_created", 0.5)).first()[0]
-    table = count_table(spark, fresh_work_dir(spark, "usage-counts"))
-    upsert.build_counts(table, obs, orders, cutoff)
-    upsert.merge_new_rows(table, obs, orders, cutoff)
-    upsert.merge_new_rows(table, obs, orders, cutoff)
-    return counts_in_report_layout(table)
+    cutoff, last = obs.agg(F.percentile_approx("date_created", 0.5), F.max("date_created")).first()
+    end = max(last, orders.agg(F.max("date_created")).first()[0] or last) + datetime.timedelta(microseconds=1)
+    counts = fresh_work_dir(spark, "usage-counts")
+    upsert.build_counts(counts, obs, orders, cutoff)
+    upsert.add_new_rows(counts, obs, orders, cutoff, end)
+    upsert.add_new_rows(counts, obs, orders, cutoff, end)
+    return count_sections(upsert.read_counts(spark, counts))

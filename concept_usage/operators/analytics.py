@@ -118,3 +118,25 @@ def used_concept_mappings_long(
         .groupBy("concept_id", "concept_source_id", "source_name", "code")
         .agg(F.count(F.lit(1)).alias("links"))
     )
+
+
+def yearly_usage_by_external_code(
+    counts: DataFrame, concept: DataFrame, reference_map: DataFrame, term: DataFrame, source: DataFrame
+) -> DataFrame:
+    """Yearly use per code of each external terminology, to compare use beyond local ids.
+
+    A concept with several codes counts under each, once; uses of ids without
+    any code go to a NULL code.  Columns: concept_source_id, source_name,
+    code, event_type, event_year, concepts (distinct non-NULL ids), n.
+    """
+    codes = (
+        valid_links(reference_map, term, source)
+        .join(concept.select("concept_id"), "concept_id", "left_semi")
+        .select("concept_id", "concept_source_id", "source_name", "code")
+        .distinct()
+    )
+    return (
+        counts.join(codes, "concept_id", "left")
+        .groupBy("concept_source_id", "source_name", "code", "event_type", "event_year")
+        .agg(F.count("concept_id").alias("concepts"), F.sum("n").cast("bigint").alias("n"))
+    )

@@ -1,4 +1,4 @@
-"""Double entries: fact rows that repeat the row entered just before them.
+"""Double entries: fact rows that repeat an earlier row of the same content.
 
 A form saved twice, or a sync that resends a batch, stores the same
 observation or order again under a new row id, seconds after the first.
@@ -6,148 +6,40 @@ Both copies are live and both are counted, so use counts of the concepts
 involved are inflated.  Listing the repeats lets a report be read with and
 without them.
 
-Definition.  The rows of one fact table are ordered by entry time, then by
-row id (rows without an entry time first).  A row is a double entry when
-every column except its row id and entry time equals that of the row just
-before it in this order (NULL equal to NULL).
-
-Plan shape.  Columns are compared through a fingerprint (SHA-256 of their
-JSON form, which keeps NULL and empty text apart), so the global sort moves
-narrow rows.  The sort range-partitions the rows; each task compares
-neighbours within its own sorted range, batch by batch through Arrow, and
-also emits its first and last row.  Those two rows per task are all that is
-combined across tasks, to compare each range's first row with the previous
-range's last.  No group is collected and no pairs are formed, and because
-row ids are unique, the ranges stay balanced whatever the data holds.  The
-sort samples its input once to find the ranges, so the fact table is read
-twice; only the narrow fingerprint rows are shuffled.
+Rows are compared within a window over all their content columns.  That takes
+one read and one shuffle, and a window holds only the repeats of one entry:
+patient, visit and time are part of the content, so a frequent concept is
+spread over all tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from concept_usage.session import stage
-
-REPEAT = "repeat"
-FIRST = "first"
-LAST = "last"
-
-_MARKED = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("part", T.IntegerType()),
-        T.StructField("row_id", T.LongType()),
-        T.StructField("entered", T.TimestampNTZType()),
-        T.StructField("voided", T.IntegerType()),
-        T.StructField("fingerprint", T.StringType()),
-        T.StructField("previous_row_id", T.LongType()),
-        T.StructField("previous_entered", T.TimestampNTZType()),
-    ]
-)
-
-
-def fingerprint(columns: Sequence[str]):
-    """SHA-256 of the columns' JSON form: equal exactly when all columns are equal."""
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
-
-
-def _mark_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Within one sorted range: the rows equal to their predecessor, then the first and last row."""
-    part = TaskContext.get().partitionId()
-    first = None
-    last = None
-    for batch in batches:
-        if batch.empty:
-            continue
-        batch = batch.reset_index(drop=True)
-        batch["row_id"] = batch["row_id"].astype("Int64")
-        batch["voided"] = batch["voided"].astype("Int64")
-        previous_id = batch["row_id"].shift(1)
-        previous_entered = batch["entered"].shift(1)
-        previous_fingerprint = batch["fingerprint"].shift(1)
-        if last is not None:
-            previous_id.iloc[0] = last["row_id"].iloc[0]
-            previous_entered.iloc[0] = last["entered"].iloc[0]
-            previous_fingerprint.iloc[0] = last["fingerprint"].iloc[0]
-        same = batch["fingerprint"].eq(previous_fingerprint)
-        if same.any():
-            repeats = batch[same]
-            yield pd.DataFrame(
-                {
-                    "kind": REPEAT,
-                    "part": part,
-                    "row_id": repeats["row_id"],
-                    "entered": repeats["entered"],
-                    "voided": repeats["voided"],
-                    "fingerprint": repeats["fingerprint"],
-                    "previous_row_id": previous_id[same],
-                    "previous_entered": previous_entered[same],
-                }
-            )
-        if first is None:
-            first = batch.iloc[[0]]
-        last = batch.iloc[[-1]]
-    if first is not None:
-        edges = pd.concat([first, last], ignore_index=True)
-        edges["kind"] = [FIRST, LAST]
-        edges["part"] = part
-        edges["previous_row_id"] = pd.array([None, None], dtype="Int64")
-        edges["previous_entered"] = pd.Series([pd.NaT, pd.NaT], dtype="datetime64[ns]")
-        yield edges[[f.name for f in _MARKED.fields]]
 
 
 def double_entries(df: DataFrame, row_id: str, entered: str, voided: str = "voided") -> DataFrame:
-    """Rows of ``df`` that repeat the row entered just before them.
+    """Rows of ``df`` that repeat an earlier row, whatever was entered in between.
 
-    Every column of ``df`` other than ``row_id`` and ``entered`` is compared.
-    Columns: row_id, previous_row_id, seconds_after (entry time difference;
-    NULL when either entry time is unknown), voided.
+    Every column of ``df`` other than ``row_id`` and ``entered`` is compared
+    (NULL equal to NULL).  Earlier means a smaller entry time, then a smaller
+    row id; rows without an entry time come first.  Columns: row_id,
+    previous_row_id (the last such row before it), seconds_after (entry time
+    difference; NULL when either entry time is unknown), voided.
     """
     content = [c for c in df.columns if c not in (row_id, entered)]
-    narrow = df.select(
-        F.col(row_id).cast("bigint").alias("row_id"),
-        F.col(entered).cast("timestamp_ntz").alias("entered"),
-        F.col(voided).cast("int").alias("voided"),
-        fingerprint(content).alias("fingerprint"),
-    )
-    marked = stage(
-        narrow.orderBy(F.col("entered").asc_nulls_first(), F.col("row_id").asc()).mapInPandas(
-            _mark_neighbours, _MARKED
+    same = Window.partitionBy(*content).orderBy(F.col(entered).asc_nulls_first(), F.col(row_id).asc())
+    before = F.lag(F.struct(F.col(row_id).alias("row_id"), F.col(entered).cast("timestamp_ntz").alias("entered")))
+    return (
+        df.withColumn("_before", before.over(same))
+        .filter(F.col("_before").isNotNull())
+        .select(
+            F.col(row_id).cast("bigint").alias("row_id"),
+            F.col("_before.row_id").cast("bigint").alias("previous_row_id"),
+            (
+                F.timestamp_diff("MICROSECOND", F.col("_before.entered"), F.col(entered).cast("timestamp_ntz"))
+                / F.lit(1_000_000.0)
+            ).alias("seconds_after"),
+            F.col(voided).cast("int").alias("voided"),
         )
     )
-    within = marked.filter(F.col("kind") == F.lit(REPEAT))
-    in_order = Window.orderBy("part", F.when(F.col("kind") == F.lit(FIRST), 0).otherwise(1))
-    edges = marked.filter(F.col("kind") != F.lit(REPEAT)).select(
-        "*",
-        F.lag("kind").over(in_order).alias("_before_kind"),
-        F.lag("row_id").over(in_order).alias("_before_row_id"),
-        F.lag("entered").over(in_order).alias("_before_entered"),
-        F.lag("fingerprint").over(in_order).alias("_before_fingerprint"),
-    )
-    across = edges.filter(
-        (F.col("kind") == F.lit(FIRST))
-        & (F.col("_before_kind") == F.lit(LAST))
-        & (F.col("fingerprint") == F.col("_before_fingerprint"))
-    ).select(
-        "row_id",
-        "entered",
-        "voided",
-        F.col("_before_row_id").alias("previous_row_id"),
-        F.col("_before_entered").alias("previous_entered"),
-    )
-    repeats = within.select("row_id", "entered", "voided", "previous_row_id", "previous_entered").unionByName(across)
-    return repeats.select(
-        "row_id",
-        "previous_row_id",
-        (F.timestamp_diff("MICROSECOND", F.col("previous_entered"), F.col("entered")) / F.lit(1_000_000.0)).alias(
-            "seconds_after"
-        ),
-        "voided",
-    )

@@ -2,8 +2,9 @@
 
 Each answers a question a site asks while cleaning its dictionary: which
 counted ids get no dictionary row and why, which concepts nobody uses,
-which retired concepts are still in use, which map rows are broken, and
-which concepts have several English names.  Fact tables enter only through
+which retired concepts are still in use, which map rows are broken,
+which concepts have several English names, and whose recorded values
+contradict the stated datatype.  Fact tables enter only through
 usage counts or the distinct used ids, both partially aggregated before any
 shuffle; everything else is vocabulary-sized.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from concept_usage.functions import fold_case
 from concept_usage.operators.dictionary import english_names, used_concepts, valid_links
+from concept_usage.operators.filters import live_rows
 from concept_usage.schema import OBS_CONCEPT, OBS_VALUE, ORDER
 
 
@@ -142,3 +144,54 @@ def unmapped_used_concepts(
         .join(map_rows, "concept_id", "left")
         .select("concept_id", F.coalesce("map_rows", F.lit(0)).cast("bigint").alias("map_rows"))
     )
+
+
+def recorded_value_kinds(obs: DataFrame, concept: DataFrame, concept_datatype: DataFrame) -> DataFrame:
+    """Kinds of value recorded for each question concept, against its stated datatype.
+
+    Live observations only; ``obs`` must carry all three value columns.  An
+    observation counts under each kind of value that it holds.  It conflicts
+    when the datatype is Coded, Numeric or Text (ignoring case and trailing
+    spaces) and it holds a value of another of these kinds.  Columns:
+    concept_id, datatype_name, n, n_coded, n_numeric, n_text, n_empty,
+    n_conflicting.
+    """
+    coded, numeric, text = (F.col(c).isNotNull() for c in ("value_coded", "value_numeric", "value_text"))
+    kinds = (
+        live_rows(obs)
+        .groupBy(F.col("concept_id").cast("bigint").alias("concept_id"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(coded).alias("n_coded"),
+            F.count_if(numeric).alias("n_numeric"),
+            F.count_if(text).alias("n_text"),
+            F.count_if(~(coded | numeric | text)).alias("n_empty"),
+            F.count_if(numeric | text).alias("not_coded"),
+            F.count_if(coded | text).alias("not_numeric"),
+            F.count_if(coded | numeric).alias("not_text"),
+        )
+    )
+    datatypes = concept_datatype.select(
+        F.col("concept_datatype_id").alias("datatype_id"), F.col("name").alias("datatype_name")
+    )
+    stated = fold_case("datatype_name")
+    conflicting = (
+        F.when(stated == "CODED", F.col("not_coded"))
+        .when(stated == "NUMERIC", F.col("not_numeric"))
+        .when(stated == "TEXT", F.col("not_text"))
+        .otherwise(F.lit(0))
+    )
+    return (
+        kinds.join(concept.select("concept_id", "datatype_id"), "concept_id", "left")
+        .join(datatypes, "datatype_id", "left")
+        .select(
+            "concept_id",
+            "datatype_name",
+            "n",
+            "n_coded",
+            "n_numeric",
+            "n_text",
+            "n_empty",
+            conflicting.cast("bigint").alias("n_conflicting"),
+        )
+    )

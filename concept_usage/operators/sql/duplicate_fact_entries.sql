@@ -1,46 +1,17 @@
-WITH obs_in_order AS (
-    SELECT obs_id AS row_id, date_created AS entered, voided,
-           person_id, encounter_id, concept_id, value_coded, value_numeric, value_text, obs_datetime,
-           LAG(obs_id) OVER w AS p_row_id, LAG(date_created) OVER w AS p_entered, LAG(voided) OVER w AS p_voided,
-           LAG(person_id) OVER w AS p_person_id, LAG(encounter_id) OVER w AS p_encounter_id,
-           LAG(concept_id) OVER w AS p_concept_id, LAG(value_coded) OVER w AS p_value_coded,
-           LAG(value_numeric) OVER w AS p_value_numeric, LAG(value_text) OVER w AS p_value_text,
-           LAG(obs_datetime) OVER w AS p_obs_datetime,
-           ROW_NUMBER() OVER w AS position
-    FROM obs
-    WINDOW w AS (ORDER BY date_created ASC NULLS FIRST, obs_id ASC)
-),
-orders_in_order AS (
-    SELECT order_id AS row_id, date_created AS entered, voided,
-           patient_id, encounter_id, concept_id, instructions, date_activated,
-           LAG(order_id) OVER w AS p_row_id, LAG(date_created) OVER w AS p_entered, LAG(voided) OVER w AS p_voided,
-           LAG(patient_id) OVER w AS p_patient_id, LAG(encounter_id) OVER w AS p_encounter_id,
-           LAG(concept_id) OVER w AS p_concept_id, LAG(instructions) OVER w AS p_instructions,
-           LAG(date_activated) OVER w AS p_date_activated,
-           ROW_NUMBER() OVER w AS position
-    FROM clinical_orders
-    WINDOW w AS (ORDER BY date_created ASC NULLS FIRST, order_id ASC)
+SELECT 'obs' AS table_name, obs_id AS row_id, LAG(obs_id) OVER w AS previous_row_id,
+       (epoch_us(date_created) - epoch_us(LAG(date_created) OVER w)) / 1000000.0 AS seconds_after, voided
+FROM obs
+WINDOW w AS (
+    PARTITION BY person_id, encounter_id, concept_id, value_coded, value_numeric, value_text, obs_datetime, voided
+    ORDER BY date_created ASC NULLS FIRST, obs_id ASC
 )
-SELECT 'obs' AS table_name, row_id, p_row_id AS previous_row_id,
-       (epoch_us(entered) - epoch_us(p_entered)) / 1000000.0 AS seconds_after, voided
-FROM obs_in_order
-WHERE position > 1
-  AND voided IS NOT DISTINCT FROM p_voided
-  AND person_id IS NOT DISTINCT FROM p_person_id
-  AND encounter_id IS NOT DISTINCT FROM p_encounter_id
-  AND concept_id IS NOT DISTINCT FROM p_concept_id
-  AND value_coded IS NOT DISTINCT FROM p_value_coded
-  AND value_numeric IS NOT DISTINCT FROM p_value_numeric
-  AND value_text IS NOT DISTINCT FROM p_value_text
-  AND obs_datetime IS NOT DISTINCT FROM p_obs_datetime
+QUALIFY ROW_NUMBER() OVER w > 1
 UNION ALL
-SELECT 'clinical_orders', row_id, p_row_id,
-       (epoch_us(entered) - epoch_us(p_entered)) / 1000000.0, voided
-FROM orders_in_order
-WHERE position > 1
-  AND voided IS NOT DISTINCT FROM p_voided
-  AND patient_id IS NOT DISTINCT FROM p_patient_id
-  AND encounter_id IS NOT DISTINCT FROM p_encounter_id
-  AND concept_id IS NOT DISTINCT FROM p_concept_id
-  AND instructions IS NOT DISTINCT FROM p_instructions
-  AND date_activated IS NOT DISTINCT FROM p_date_activated
+SELECT 'clinical_orders', order_id, LAG(order_id) OVER w,
+       (epoch_us(date_created) - epoch_us(LAG(date_created) OVER w)) / 1000000.0, voided
+FROM clinical_orders
+WINDOW w AS (
+    PARTITION BY patient_id, encounter_id, concept_id, instructions, date_activated, voided
+    ORDER BY date_created ASC NULLS FIRST, order_id ASC
+)
+QUALIFY ROW_NUMBER() OVER w > 1

@@ -9,7 +9,7 @@ activity.  Every count here is a hash aggregation whose partial step runs in
 the scan's stage, so what is shuffled is one row per (key, year) per task,
 not per fact row; a concept that holds a large share of all rows (a vital
 sign, a routine lab test) collapses map-side and needs no salting.
-:func:`obs_usage_counts` reads ``obs`` once for both observation roles.
+:func:`obs_roles` reads ``obs`` once for both observation roles.
 """
 
 from __future__ import annotations
@@ -127,25 +127,22 @@ def order_roles(orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def usage_roles(obs: DataFrame, orders: DataFrame) -> DataFrame:
-    """Every counted use, one row each: event_type, concept_id, event_year."""
-    return obs_roles(obs).unionByName(order_roles(orders))
+def usage_roles(obs: DataFrame, orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every counted use, one row each: event_type, concept_id, event_year, and ``keep``."""
+    return obs_roles(obs, keep).unionByName(order_roles(orders, keep))
 
 
-def obs_usage_counts(obs: DataFrame) -> DataFrame:
-    """Question and answer counts from one scan of ``obs``."""
-    return obs_roles(obs).groupBy("event_type", "concept_id", "event_year").agg(F.count(F.lit(1)).alias("n"))
-
-
-def usage_counts(obs: DataFrame, orders: DataFrame) -> DataFrame:
+def usage_counts(obs: DataFrame, orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """All three count sections: event_type, concept_id, event_year, n.
 
+    With ``keep``, counts are kept apart by these columns of both tables, too.
+
     One scan of each fact table.  The result has at most
     3 x (distinct ids) x (distinct years) rows, whatever the fact sizes.
     """
     return (
-        usage_roles(obs, orders)
-        .groupBy("event_type", "concept_id", "event_year")
+        usage_roles(obs, orders, keep)
+        .groupBy("event_type", "concept_id", "event_year", *keep)
         .agg(F.count(F.lit(1)).alias("n"))
     )
 

@@ -103,7 +103,6 @@ CONCEPT = "concept"
 OBS_CONCEPT = "obs_concept"
 OBS_VALUE = "obs_value"
 ORDER = "order"
-COUNT_SECTIONS: tuple[str, ...] = (OBS_CONCEPT, OBS_VALUE, ORDER)
 
 
 _TYPES: dict[str, T.DataType] = {

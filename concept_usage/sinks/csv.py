@@ -240,7 +240,7 @@ def write_csv(
             fs.rename_into_place(spark, staging, target)
     finally:
         if fs.exists(spark, staging):
-            fs.remove_own_staging(spark, staging)
+            fs.remove_own_folder(spark, staging)
     rows = int(counter.get.get("rows", 0))
     log.info("finished writing %s (%s rows)", target, rows)
     return CsvWrite(target, rows, False)

@@ -1,10 +1,9 @@
-"""File-system steps of the CSV sink, through Hadoop's FileSystem API.
+"""File-system steps of the sinks, through Hadoop's FileSystem API.
 
 Going through the Hadoop API (rather than ``os``) makes the same code work
 on HDFS, object stores and local disks, on the driver of any cluster.
-The changes made are: creating new files and folders, an atomic rename of a
-finished file into place, and removal of the staging folder that the same
-run created.
+The changes made are: creating new folders, an atomic rename of a finished
+file into place, and removal of folders that the same run created.
 """
 
 from __future__ import annotations
@@ -56,6 +55,14 @@ def data_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     return sorted(found)
 
 
+def sub_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Folders directly inside ``folder``, in order of name (none if it does not exist)."""
+    if not exists(spark, folder):
+        return []
+    found = _fs(spark, folder).listStatus(_path(spark, folder))
+    return sorted(status.getPath().toString() for status in found if status.isDirectory())
+
+
 def rename_into_place(spark: SparkSession, source: str, target: str, replace: bool = False) -> None:
     """Atomically rename ``source`` to ``target``.
 
@@ -72,17 +79,8 @@ def rename_into_place(spark: SparkSession, source: str, target: str, replace: bo
     context.rename(src, dst, chosen)
 
 
-def create_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a new small text file; fails if ``path`` already exists."""
-    stream = _fs(spark, path).create(_path(spark, path), False)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-
-
-def remove_own_staging(spark: SparkSession, folder: str) -> None:
-    """Remove a staging folder that this run created (never a caller's path)."""
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run created (never a caller's path)."""
     _fs(spark, folder).delete(_path(spark, folder), True)
 
 

@@ -7,18 +7,15 @@ watermark, because a row entered years after its observation time must
 still count in its own year.  The state holds one row per (role, id, year),
 so it stays vocabulary-sized however long the stream runs.
 
-Each micro-batch emits the changed counts (update mode) and
-``foreachBatch`` merges them into a :class:`VersionedTable` under the
-micro-batch id.  Spark's checkpoint records which files each micro-batch
-read, and the table's commit log records which micro-batches were merged,
-so a restart after a failure neither skips nor double-counts rows.  A
-replayed micro-batch is still run to the end (its aggregation state must be
-committed) but is not merged again.
-
-For the report, each micro-batch also looks up the dictionary rows of the
-concepts it counted in the static dictionary tables (a stream-static join)
-and merges them with the counts, so a concept enters the dictionary section
-with its first live use.
+Each micro-batch hands over all counts so far (complete mode), and
+``foreachBatch`` writes them, or the report made from them, as a new version
+named by the micro-batch.  Spark's checkpoint records which files each
+micro-batch read.  A micro-batch that is replayed after a restart writes the
+same counts again, so no row is skipped or counted twice.
+
+For the report, each version is made from the counts and the static
+dictionary tables, so a concept enters the dictionary section with its first
+live use, and changes in the dictionary show in the next version.
 """
 
 from __future__ import annotations
@@ -28,19 +25,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from concept_usage.operators.report import count_sections
 from concept_usage.operators.usage import usage_counts
-from concept_usage.plans.prevalence import dictionary_section
-from concept_usage.schema import REPORT_SCHEMA, struct_type, table_schema
+from concept_usage.plans.prevalence import report_from_counts
+from concept_usage.schema import struct_type, table_schema
+from concept_usage.sinks import fs
 from concept_usage.sources.tables import SourceTables
-from concept_usage.streaming.store import ADD, REPLACE, VersionedTable
+from concept_usage.streaming.versions import find_version, write_version
 
 COUNT_KEY = ["event_type", "concept_id", "event_year"]
-REPORT_KEY = ["concept_id", "event_type", "english_name", "event_year"]
 COUNT_SCHEMA = struct_type(
     (("event_type", "string"), ("concept_id", "bigint"), ("event_year", "int"), ("n", "bigint"))
 )
 
+# Superseded versions that a running stream leaves for readers still at work on them.
+KEPT_VERSIONS = 5
+
 
 def fact_stream(
     spark: SparkSession,
@@ -62,109 +61,66 @@ def fact_stream(
     return reader.parquet(path)
 
 
-def count_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored yearly counts: event_type, concept_id, event_year, n."""
-    return VersionedTable(spark, path, COUNT_SCHEMA, COUNT_KEY)
-
-
-def report_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The stored prevalence report, in the ten report columns."""
-    return VersionedTable(spark, path, REPORT_SCHEMA, REPORT_KEY)
-
-
-def merge_micro_batch(
-    table: VersionedTable,
-    changed: DataFrame,
-    batch_key: str,
-    rows_for: Callable[[DataFrame], DataFrame] = lambda changed: changed,
-) -> None:
-    """Merge the rows built from one micro-batch's changed counts into ``table``.
-
-    A batch that the table already holds (replayed after a restart) is still
-    run to the end, into the no-op sink, so that the stream's aggregation
-    state is committed for it; it writes nothing to the table.
-    """
-    if table.applied(batch_key):
-        changed.write.format("noop").mode("overwrite").save()
-        return
-    table.merge(rows_for(changed), batch_key, how=REPLACE)
-
-
-def start_usage_counts_stream(
+def _start(
     obs_stream: DataFrame,
     orders_stream: DataFrame,
-    table: VersionedTable,
+    folder: str,
     checkpoint: str,
-    available_now: bool = True,
-    query_name: str | None = None,
+    result: Callable[[DataFrame], DataFrame],
+    available_now: bool,
 ) -> StreamingQuery:
-    """Start the stream that keeps ``table`` equal to the counts of all rows so far."""
-
-    def merge_batch(changed: DataFrame, batch_id: int) -> None:
-        merge_micro_batch(table, changed, f"{checkpoint}#{batch_id}")
+    """Start the stream that writes ``result(all counts so far)`` after every micro-batch."""
+    spark = obs_stream.sparkSession
+    if find_version(spark, folder) and not fs.exists(spark, f"{checkpoint}/offsets"):
+        raise ValueError(f"{folder} holds the results of another stream; a new checkpoint needs a new folder")
+    written: list[str] = []
+
+    def write_batch(counts: DataFrame, batch_id: int) -> None:
+        counts = counts.persist()
+        try:
+            written.append(write_version(result(counts), folder, f"batch-{batch_id:020d}"))
+        finally:
+            counts.unpersist()
+        while len(written) > KEPT_VERSIONS:
+            fs.remove_own_folder(spark, written.pop(0))
 
     writer = (
         usage_counts(obs_stream, orders_stream)
-        .writeStream.outputMode("update")
+        .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(merge_batch)
+        .foreachBatch(write_batch)
     )
-    if query_name:
-        writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def start_usage_counts_stream(
+    obs_stream: DataFrame, orders_stream: DataFrame, folder: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Start the stream that keeps ``folder`` equal to the counts of all rows so far.
+
+    Read them with ``read_latest(spark, folder, COUNT_SCHEMA)``.  The folder
+    belongs to the checkpoint: a new checkpoint needs a new folder.
+    """
+    return _start(obs_stream, orders_stream, folder, checkpoint, lambda counts: counts, available_now)
+
+
 def start_report_stream(
     obs_stream: DataFrame,
     orders_stream: DataFrame,
     dictionary: SourceTables,
-    table: VersionedTable,
+    folder: str,
     checkpoint: str,
     escape: bool = False,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream that keeps ``table`` equal to the report over all rows so far.
+    """Start the stream that keeps ``folder`` equal to the report over all rows so far.
 
     ``dictionary`` supplies the static dictionary tables; its fact tables
-    are not read.
+    are not read.  Read the report with ``read_latest(spark, folder, REPORT_SCHEMA)``.
     """
 
-    def report_rows(changed: DataFrame) -> DataFrame:
-        return dictionary_section(dictionary, changed, escape).unionByName(count_sections(changed))
-
-    def merge_batch(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        try:
-            merge_micro_batch(table, changed, f"{checkpoint}#{batch_id}", report_rows)
-        finally:
-            changed.unpersist()
-
-    writer = (
-        usage_counts(obs_stream, orders_stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(merge_batch)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
+    def report(counts: DataFrame) -> DataFrame:
+        return report_from_counts(dictionary, counts, escape)
 
-def counts_in_report_layout(table: VersionedTable) -> DataFrame:
-    """Stored counts as the three count sections of the report."""
-    return count_sections(table.read())
-
-
-__all__ = [
-    "ADD",
-    "COUNT_KEY",
-    "COUNT_SCHEMA",
-    "REPORT_KEY",
-    "count_table",
-    "counts_in_report_layout",
-    "fact_stream",
-    "merge_micro_batch",
-    "report_table",
-    "start_report_stream",
-    "start_usage_counts_stream",
-]
+    return _start(obs_stream, orders_stream, folder, checkpoint, report, available_now)

@@ -1,13 +1,11 @@
 """Double entries against a brute-force reading of the definition.
 
 The rows are made up for the tests: runs of repeated content, NULL entry
-times, NULL and empty text, and ties in entry time broken by row id.  The
-sort is spread over many ranges so that repeats fall across range edges.
+times, NULL and empty text, and ties in entry time broken by row id.
 """
 
 from __future__ import annotations
 
-import contextlib
 import datetime as dt
 
 from hypothesis import given, settings
@@ -29,46 +27,41 @@ SCHEMA = T.StructType(
 T0 = dt.datetime(2024, 1, 1, 8, 0, 0)
 
 
-@contextlib.contextmanager
-def many_ranges(spark, partitions: int):
-    keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")
-    before = {k: spark.conf.get(k, None) for k in keys}
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        yield
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
 def brute_force(rows):
     def order(r):
         return (r[1] is not None, r[1] or T0, r[0])
 
-    ordered = sorted(rows, key=order)
-    found = []
-    for before, row in zip(ordered, ordered[1:]):
-        if before[2:] == row[2:]:
+    found, last = [], {}
+    for row in sorted(rows, key=order):
+        before = last.get(row[2:])
+        if before:
             seconds = None if row[1] is None or before[1] is None else (row[1] - before[1]).total_seconds()
             found.append((row[0], before[0], seconds, row[4]))
+        last[row[2:]] = row
     return sorted(found, key=lambda r: r[0])
 
 
-def found(spark, rows, partitions):
-    with many_ranges(spark, partitions):
-        df = spark.createDataFrame(rows, SCHEMA)
-        got = double_entries(df, "row_id", "entered").collect()
+def found(spark, rows):
+    got = double_entries(spark.createDataFrame(rows, SCHEMA), "row_id", "entered").collect()
     return sorted(((r.row_id, r.previous_row_id, r.seconds_after, r.voided) for r in got), key=lambda r: r[0])
 
 
-def test_runs_of_repeats_across_ranges(spark):
-    rows = [(i, T0 + dt.timedelta(seconds=i), 7, "same", 0) for i in range(1, 25)]
-    rows += [(100, None, 7, "same", 0), (101, None, 7, "same", 0), (102, None, 7, None, 0), (103, None, 7, "", 0)]
-    assert found(spark, rows, 9) == brute_force(rows)
+def test_repeats_with_other_rows_in_between(spark):
+    rows = [
+        (1, T0, 7, "same", 0),
+        (2, T0 + dt.timedelta(seconds=1), 8, "other", 0),
+        (3, T0 + dt.timedelta(seconds=2), 7, "same", 0),
+        (4, None, 7, None, 0),
+        (5, T0, 7, None, 0),
+        (6, T0, 7, "", 0),
+    ]
+    assert found(spark, rows) == [(3, 1, 2.0, 0), (5, 4, None, 0)]
+
+
+def test_content_times_that_differ_in_microseconds_are_not_repeats(spark):
+    rows = [(i, T0, T0 + dt.timedelta(microseconds=us), 0) for i, us in enumerate((1, 2, 2))]
+    df = spark.createDataFrame(rows, "row_id bigint, entered timestamp_ntz, seen timestamp_ntz, voided int")
+    assert [(r.row_id, r.previous_row_id) for r in double_entries(df, "row_id", "entered").collect()] == [(2, 1)]
 
 
 entered = st.one_of(st.none(), st.integers(0, 6).map(lambda s: T0 + dt.timedelta(seconds=s)))
@@ -77,7 +70,7 @@ rows_strategy = st.lists(st.tuples(entered, content), min_size=1, max_size=30)
 
 
 @settings(max_examples=10, deadline=None)
-@given(drawn=rows_strategy, partitions=st.integers(1, 8))
-def test_matches_brute_force(spark, drawn, partitions):
+@given(drawn=rows_strategy)
+def test_matches_brute_force(spark, drawn):
     rows = [(i + 1, when, *values) for i, (when, values) in enumerate(drawn)]
-    assert found(spark, rows, partitions) == brute_force(rows)
+    assert found(spark, rows) == brute_force(rows)

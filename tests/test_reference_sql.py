@@ -3,13 +3,8 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from concept_usage import jobs
-from concept_usage.session import fresh_work_dir
-from concept_usage.sources.parquet import read_parquet_table
-from concept_usage.streaming import upsert
-from concept_usage.streaming.usage_stream import count_table, counts_in_report_layout
 from concept_usage.reference_sql import statement, statement_names
 from tests.helpers import bag, duckdb_over
 
@@ -60,16 +55,3 @@ def test_approx_distinct_within_five_percent(spark, odd):
     assert set(got) == set(exact)
     for key, n in exact.items():
         assert abs(got[key] - n) <= 0.05 * n, key
-
-
-def test_chained_refreshes_equal_full_count(spark, odd):
-    obs = read_parquet_table(spark, odd, "obs", with_entry_time=True)
-    orders = read_parquet_table(spark, odd, "clinical_orders", with_entry_time=True)
-    first, second = obs.agg(F.percentile_approx("date_created", [0.3, 0.7])).first()[0]
-    table = count_table(spark, fresh_work_dir(spark, "chained-counts"))
-    assert upsert.build_counts(table, obs, orders, first)
-    assert upsert.merge_new_rows(table, obs, orders, first, until=second)
-    assert upsert.merge_new_rows(table, obs, orders, second, with_unknown_entry_time=False)
-    assert not upsert.merge_new_rows(table, obs, orders, second, with_unknown_entry_time=False)
-    want = bag(duckdb_over(odd).execute(statement("usage_count_sections")).fetchall())
-    assert bag(counts_in_report_layout(table).collect()) == want

@@ -8,18 +8,20 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from concept_usage.operators.report import count_sections
 from concept_usage.operators.usage import usage_counts
 from concept_usage.plans.prevalence import prevalence_report
-from concept_usage.schema import table_schema
+from concept_usage.schema import REPORT_SCHEMA, table_schema
+from concept_usage.streaming import usage_stream
 from concept_usage.streaming.usage_stream import (
-    count_table,
-    counts_in_report_layout,
+    COUNT_SCHEMA,
     fact_stream,
-    report_table,
     start_report_stream,
     start_usage_counts_stream,
 )
+from concept_usage.streaming.versions import read_latest
 from tests.edge_tables import OBS, ORDERS, edge_tables, numbered
 from tests.helpers import bag
 
@@ -28,18 +30,18 @@ def land(spark, folder: str, table: str, rows, part: int) -> None:
     spark.createDataFrame(rows, table_schema(table)).write.parquet(f"{folder}/landing/{table}/slice-{part}")
 
 
-def run_once(spark, folder: str, table, start=start_usage_counts_stream) -> None:
+def run_once(spark, folder: str, start=start_usage_counts_stream) -> None:
     query = start(
         fact_stream(spark, f"{folder}/landing/obs/slice-*", "obs"),
         fact_stream(spark, f"{folder}/landing/clinical_orders/slice-*", "clinical_orders"),
-        table,
+        f"{folder}/result",
         f"{folder}/checkpoint",
     )
     query.awaitTermination()
 
 
 def forget_first_batch_commit(folder: str) -> None:
-    """As if the driver stopped after the merge but before the stream recorded batch 0."""
+    """As if the driver stopped after the write but before the stream recorded batch 0."""
     os.remove(f"{folder}/checkpoint/commits/0")
     if os.path.exists(f"{folder}/checkpoint/commits/.0.crc"):
         os.remove(f"{folder}/checkpoint/commits/.0.crc")
@@ -48,56 +50,82 @@ def forget_first_batch_commit(folder: str) -> None:
 def test_counts_survive_restarts_and_a_replayed_batch(spark, scratch):
     obs, orders = numbered(OBS), numbered(ORDERS)
     half_obs, half_orders = len(obs) // 2, len(orders) // 2
-    table = count_table(spark, f"{scratch}/counts")
 
     land(spark, scratch, "obs", obs[:half_obs], 0)
     land(spark, scratch, "clinical_orders", orders[:half_orders], 0)
-    run_once(spark, scratch, table)
-    assert table.version() == 1
+    run_once(spark, scratch)
+    first = bag(read_latest(spark, f"{scratch}/result", COUNT_SCHEMA).collect())
 
     # The restart replays batch 0, which must add nothing.
     forget_first_batch_commit(scratch)
-    run_once(spark, scratch, table)
-    assert table.version() == 1
+    run_once(spark, scratch)
+    assert bag(read_latest(spark, f"{scratch}/result", COUNT_SCHEMA).collect()) == first
 
     land(spark, scratch, "obs", obs[half_obs:], 1)
     land(spark, scratch, "clinical_orders", orders[half_orders:], 1)
-    run_once(spark, scratch, table)
-    run_once(spark, scratch, table)
+    run_once(spark, scratch)
+    run_once(spark, scratch)
 
     site = edge_tables(spark)
     want = count_sections(usage_counts(site.obs, site.clinical_orders)).collect()
-    assert bag(counts_in_report_layout(table).collect()) == bag(want)
-
-
-def test_merge_with_a_committed_batch_key_is_skipped(spark, scratch):
-    table = count_table(spark, f"{scratch}/counts")
+    assert bag(count_sections(read_latest(spark, f"{scratch}/result", COUNT_SCHEMA)).collect()) == bag(want)
+
+
+def test_unfinished_versions_are_not_read(spark, scratch):
+    land(spark, scratch, "obs", numbered(OBS), 0)
+    land(spark, scratch, "clinical_orders", numbered(ORDERS), 0)
+    assert read_latest(spark, f"{scratch}/result", COUNT_SCHEMA).count() == 0
+    run_once(spark, scratch)
+    before = bag(read_latest(spark, f"{scratch}/result", COUNT_SCHEMA).collect())
+    os.makedirs(f"{scratch}/result/batch-{9:020d}-stopped")
+    assert bag(read_latest(spark, f"{scratch}/result", COUNT_SCHEMA).collect()) == before
+
+
+def test_a_new_checkpoint_needs_a_new_folder(spark, scratch):
+    land(spark, scratch, "obs", numbered(OBS), 0)
+    land(spark, scratch, "clinical_orders", numbered(ORDERS), 0)
+    run_once(spark, scratch)
+    with pytest.raises(ValueError, match="new folder"):
+        start_usage_counts_stream(
+            fact_stream(spark, f"{scratch}/landing/obs/slice-*", "obs"),
+            fact_stream(spark, f"{scratch}/landing/clinical_orders/slice-*", "clinical_orders"),
+            f"{scratch}/result",
+            f"{scratch}/other-checkpoint",
+        )
+
+
+def test_a_stream_removes_its_superseded_versions(spark, scratch, monkeypatch):
+    monkeypatch.setattr(usage_stream, "KEPT_VERSIONS", 1)
+    for part, rows in enumerate((numbered(OBS)[:3], numbered(OBS)[3:])):
+        land(spark, scratch, "obs", rows, part)
+    land(spark, scratch, "clinical_orders", numbered(ORDERS), 0)
+    start_usage_counts_stream(
+        fact_stream(spark, f"{scratch}/landing/obs/slice-*", "obs", max_files_per_trigger=1),
+        fact_stream(spark, f"{scratch}/landing/clinical_orders/slice-*", "clinical_orders"),
+        f"{scratch}/result",
+        f"{scratch}/checkpoint",
+    ).awaitTermination()
+    assert len(os.listdir(f"{scratch}/result")) == 1
     site = edge_tables(spark)
-    counts = usage_counts(site.obs, site.clinical_orders)
-    assert table.merge(counts, "batch-a", how="add")
-    assert not table.merge(counts, "batch-a", how="add")
-    assert table.merge(counts, "batch-b", how="add")
-    doubled = {(r.event_type, r.concept_id, r.event_year): r.n for r in table.read().collect()}
-    once = {(r.event_type, r.concept_id, r.event_year): r.n for r in counts.collect()}
-    assert doubled == {k: 2 * n for k, n in once.items()}
+    want = bag(usage_counts(site.obs, site.clinical_orders).collect())
+    assert bag(read_latest(spark, f"{scratch}/result", COUNT_SCHEMA).collect()) == want
 
 
 def test_report_stream_survives_a_replayed_batch(spark, scratch):
     obs, orders = numbered(OBS), numbered(ORDERS)
     site = edge_tables(spark)
-    table = report_table(spark, f"{scratch}/report")
 
-    def start(obs_stream, orders_stream, table, checkpoint):
-        return start_report_stream(obs_stream, orders_stream, site, table, checkpoint)
+    def start(obs_stream, orders_stream, folder, checkpoint):
+        return start_report_stream(obs_stream, orders_stream, site, folder, checkpoint)
 
     land(spark, scratch, "obs", obs[:3], 0)
     land(spark, scratch, "clinical_orders", orders[:3], 0)
-    run_once(spark, scratch, table, start)
+    run_once(spark, scratch, start)
     forget_first_batch_commit(scratch)
-    run_once(spark, scratch, table, start)
-    assert table.version() == 1
+    run_once(spark, scratch, start)
     land(spark, scratch, "obs", obs[3:], 1)
     land(spark, scratch, "clinical_orders", orders[3:], 1)
-    run_once(spark, scratch, table, start)
+    run_once(spark, scratch, start)
 
-    assert bag(table.read().collect()) == bag(prevalence_report(site).collect())
+    got = read_latest(spark, f"{scratch}/result", REPORT_SCHEMA).collect()
+    assert bag(got) == bag(prevalence_report(site).collect())
