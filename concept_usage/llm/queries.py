@@ -15,6 +15,7 @@ from concept_usage.llm.language_id import identify_languages, learn_languages
 from concept_usage.llm.lm_scoring import score_documents
 from concept_usage.llm.ngram_join import near_duplicates
 from concept_usage.llm.packing import pack_documents
+from concept_usage.llm.page_text import extract_text
 from concept_usage.llm.quality import judge_quality
 from concept_usage.llm.repeated_passages import remove_repeats
 from concept_usage.llm.staging import staged
@@ -61,6 +62,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_pages(spark, path).drop("payload")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page."""
+    return extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document stands in the benchmark too, and in which items."""
     docs = documents(spark, folder).select("doc_id", "text")
