@@ -8,7 +8,6 @@ batch needs to be encoded only once. Pieces are told apart by a 64-bit hash.
 
 from __future__ import annotations
 
-import itertools
 import os
 
 import numpy as np
@@ -19,6 +18,8 @@ from concept_usage.llm.byte_text import byte_class, ragged, running_hash, span_h
 
 #: Distinct pieces a worker remembers before it starts afresh; bounds its memory.
 MEMO_PIECES = 2_000_000
+#: New words that are handed to the tokenizer as one text, which is faster than one by one.
+WORDS_TOGETHER = 100
 
 _LETTER = byte_class((65, 90), (97, 122))
 _ASCII = byte_class((0, 127))
@@ -46,6 +47,9 @@ class BulkTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_str(spec)
         self.library.encode_special_tokens = True
+        vocabulary = self.library.get_vocab(with_added_tokens=False)
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # of each token; it has a character for each
+        self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._forget()
 
     def _forget(self) -> None:
@@ -53,12 +57,20 @@ class BulkTokenizer:
         self.places = np.zeros((2, 0), np.int64)  # of each: where its ids start, and how many
         self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        encoded = [e.ids for e in self.library.encode_batch_fast(pieces, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        places = np.stack([len(self.ids) + np.cumsum(lengths) - lengths, lengths])
-        flat = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32, int(lengths.sum()))
+    def _learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
+        """Encode pieces and remember their ids. Words behind a single space can share a text in any order."""
+        texts = [piece.decode() for piece in pieces]
+        alone = np.fromiter((t[0] != " " or t[1:].split() != [t[1:]] for t in texts), bool, len(texts))
+        order = np.argsort(alone, kind="stable").tolist()
+        texts, n_words = [texts[i] for i in order], len(texts) - int(alone.sum())
+        groups = [texts[i : min(i + WORDS_TOGETHER, n_words)] for i in range(0, n_words, WORDS_TOGETHER)]
+        encoded = self.library.encode_batch_fast(["".join(g) for g in groups] + texts[n_words:], add_special_tokens=False)
+        flat = np.concatenate([np.array(e.ids, np.uint32) for e in encoded])
+        piece_ends = np.cumsum([len(pieces[i]) for i in order])
+        ends = np.searchsorted(np.cumsum(self.n_bytes[flat]), piece_ends) + 1
+        places = np.stack([len(self.ids) + np.append(0, ends[:-1]), np.diff(ends, prepend=0)])
         self.ids = np.concatenate([self.ids, flat])
+        hashes = hashes[order]
         order = np.argsort(hashes)
         at = np.searchsorted(self.known, hashes[order])
         self.known = np.insert(self.known, at, hashes[order])
@@ -69,17 +81,20 @@ class BulkTokenizer:
         hashes = span_hash(running_hash(data), starts, ends) ^ (ends - starts).astype(np.uint64)
         coded = pa.array(hashes).dictionary_encode()
         distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-        at = np.searchsorted(self.known, distinct)
-        new = np.append(self.known, 0)[at] != distinct
-        new |= at == len(self.known)
+        order = np.argsort(distinct)  # lookups in ascending order stay within the processor's cache
+        ascending = distinct[order]
+        at = np.searchsorted(self.known, ascending)
+        new = at == len(self.known)
+        new[~new] = self.known[at[~new]] != ascending[~new]
         if new.any():
             example = np.zeros(len(distinct), np.int64)
             example[codes] = np.arange(len(codes))
-            raw, example = data.tobytes(), example[new]
-            spans = zip(starts[example].tolist(), ends[example].tolist())
-            self._learn(distinct[new], [raw[i:j].decode() for i, j in spans])
-            at = np.searchsorted(self.known, distinct)
-        return self.places[:, at][:, codes]
+            raw, example = data.tobytes(), example[order[new]]
+            self._learn(ascending[new], [raw[i:j] for i, j in zip(starts[example].tolist(), ends[example].tolist())])
+            at = np.searchsorted(self.known, ascending)
+        places = np.empty((2, len(distinct)), np.int64)
+        places[:, order] = self.places[:, at]
+        return places[:, codes]
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the len + 1 offsets of each text's ids. A null text is empty.
