@@ -48,7 +48,8 @@ def learn_languages(labelled: DataFrame) -> dict[str, bytes]:
         "lang", F.xxhash64("text").alias("draw"), F.substring("text", 1, SAMPLE_CHARS).alias("sample")
     )
     share = rows.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(SAMPLE_ROWS) / F.count("*")).alias("share"))
-    drawn = rows.join(share, "lang").where(F.pmod("draw", F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    # one row per language, each of which gets a dictionary anyway; the texts stay where they are
+    drawn = rows.join(F.broadcast(share), "lang").where(F.pmod("draw", F.lit(1_000_000)) < F.col("share") * 1_000_000)
     samples: dict[str, list[bytes]] = {}
     for row in sorted(drawn.select("lang", "draw", "sample").distinct().collect()):
         samples.setdefault(row["lang"], []).append(letters(row["sample"]))
