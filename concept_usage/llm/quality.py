@@ -3,7 +3,8 @@
 Fixed cutoffs suit one language and one kind of site. Here every document is
 measured, the measures of each (language, source) go into mergeable KLL
 quantile sketches, and a document fails where it lies far outside the range
-that is usual among its own kind.
+that is usual among its own kind. The limits of the whole language can widen
+those of a source with few documents, and no language is measured by others.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ _SYMBOL = byte_class(*((ord(c), ord(c)) for c in "#*$%&|<>"))
 _IN_LINE = ~byte_class((10, 10))
 _STARTS_CHARACTER = ~byte_class((0x80, 0xBF))
 
-#: Sketches with fewer documents than this borrow the limits of the language, or of the whole corpus.
-LEAST_DOCUMENTS = 200
+#: When the language's limits are wider, they count as much as so many documents of the source.
+LANGUAGE_WEIGHT = 50
 #: Limits lie this many interquartile ranges beyond the quartiles.
 REACH = 3.0
 
@@ -100,8 +101,10 @@ _LEAST_RANGE = {"word_length": 0.5, "symbols": 0.02, "dup_lines": 0.01, "repeats
 def usual_ranges(measured: DataFrame) -> DataFrame:
     """Per language and source: the lowest and highest usual value of each rate.
 
-    Sketches are built once per (lang, source) and merged for the wider groups,
-    so the documents are read once. A null language or source is a kind of its own.
+    Sketches are built once per (lang, source) and merged for the languages, so the
+    documents are read once. The quartiles of few documents say little, so limits
+    move towards wider ones of the language, the less the more documents there are.
+    A null language or source is a kind of its own.
     """
     rates = _rates()
     usable = measured.where("n_words > 0").select(
@@ -113,24 +116,28 @@ def usual_ranges(measured: DataFrame) -> DataFrame:
         ),
         "quality-sketches",
     )
-    merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(name).alias(name) for name in rates)]
+    merged = [F.kll_merge_agg_double(name).alias(name) for name in rates]
 
     def limits(name: str) -> Column:
         low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
         reach = F.greatest(high - low, F.lit(_LEAST_RANGE[name])) * REACH
         return F.struct((low - reach).alias("low"), (high + reach).alias("high"))
 
-    def with_limits(groups: DataFrame, prefix: str, *keys: str) -> DataFrame:
-        enough = F.col("n") >= LEAST_DOCUMENTS if keys else F.lit(True)
-        both = F.struct(*(limits(name).alias(name) for name in rates))
-        return groups.select(*keys, F.when(enough, both).alias(prefix))
+    def with_limits(groups: DataFrame, name: str, *others: str) -> DataFrame:
+        return groups.select(*others, F.struct(*(limits(rate).alias(rate) for rate in rates)).alias(name))
 
-    own = with_limits(kinds, "own", "lang", "source")
+    own = with_limits(kinds, "own", "lang", "source", "n")
     by_lang = with_limits(kinds.groupBy("lang").agg(*merged), "wider", "lang")
-    overall = with_limits(kinds.agg(*merged), "widest")
-    same_lang = own["lang"].eqNullSafe(by_lang["lang"])
-    joined = own.join(by_lang, same_lang).drop(by_lang["lang"]).join(overall, F.lit(True), "left")
-    return joined.select("lang", "source", F.coalesce("own", "wider", "widest").alias("usual"))
+    joined = own.join(by_lang, own["lang"].eqNullSafe(by_lang["lang"])).drop(by_lang["lang"])
+    share = LANGUAGE_WEIGHT / (LANGUAGE_WEIGHT + F.col("n"))
+
+    def widened(rate: str) -> Column:
+        low, high = F.col(f"own.{rate}.low"), F.col(f"own.{rate}.high")
+        below = F.greatest(low - F.col(f"wider.{rate}.low"), F.lit(0.0))
+        above = F.greatest(F.col(f"wider.{rate}.high") - high, F.lit(0.0))
+        return F.struct((low - share * below).alias("low"), (high + share * above).alias("high"))
+
+    return joined.select("lang", "source", F.struct(*(widened(rate).alias(rate) for rate in rates)).alias("usual"))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:

@@ -154,6 +154,16 @@ def test_quality_counts(docs, empty):
     assert judge_quality(empty).count() == 0
 
 
+def test_quality_is_judged_among_few_of_the_same_kind(spark):
+    def text(length, seed):
+        return " ".join(f"{seed * 100 + i:0{length}d}" for i in range(60))  # made-up words of equal length
+
+    kinds = [("aa", "web", 4, 60), ("aa", "chemistry", 11, 8), ("bb", "web", 14, 8), ("aa", "web", 30, 1)]
+    rows = [(lang, source, text(n, k)) for lang, source, n, times in kinds for k in range(times)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id int, lang string, source string, text string")
+    assert [r.doc_id for r in judge_quality(docs).where("not kept").collect()] == [len(rows) - 1]
+
+
 def test_archives_give_back_every_page(spark):
     html = [None, "", "short", "<p>é</p>" * 20_000, "<p>é</p>" * 20_000, "a\r\n\r\nWARC/1.1\r\n" * 30]
     pages = spark.createDataFrame([(i, None, h) for i, h in enumerate(html)], "page_id bigint, url string, html string")
