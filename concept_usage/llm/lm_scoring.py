@@ -4,11 +4,11 @@ The probability of a word after another is a mixture of its maximum-likelihood
 estimate in that context, its frequency in the corpus, and a smoothed frequency
 that no word lacks. How far a context can be trusted depends on how often it was
 seen. So contexts are put in buckets by frequency, and each bucket has mixture
-weights of its own, learned by expectation maximisation on documents that were
-left out of the counts (deleted interpolation).
+weights of its own, learned by expectation maximisation on documents that are
+left out of the counts while it learns (deleted interpolation).
 
-Counts cover the whole training corpus and are never gathered in one place: each
-batch of documents asks for the counts of the words and word pairs it holds.
+Scores rest on counts of the whole training corpus. These are never gathered in one
+place: each batch of documents asks for the counts of the words and word pairs it holds.
 """
 
 from __future__ import annotations
@@ -39,6 +39,7 @@ BUCKETS = 32
 #: Cells per axis in which tuning tokens are counted, by the logarithms of their estimates.
 CELLS = 64
 ROUNDS = 60
+_LOWER = np.uint64(0xFFFFFFFF)
 
 
 class _Tokens:
@@ -67,14 +68,18 @@ def _total(keys: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
 
 def _answer_words(arrays: Arrays) -> tuple[np.ndarray, list[int]]:
     keys, train, tune = arrays
-    main, extra = _total(keys, train, tune)
-    known = len(np.unique(keys[main + extra > 0]))
-    return main | (main + extra) << np.uint64(32), [int(train.sum()), int(tune.sum()), known]
+    answers, _ = _answer_pairs(arrays)
+    return answers, [int(train.sum()), int(tune.sum()), len(np.unique(keys[answers > 0]))]
 
 
 def _answer_pairs(arrays: Arrays) -> tuple[np.ndarray, list[int]]:
-    keys, train = arrays
-    return _total(keys, train)[0].astype(np.uint32), []
+    """Counts in documents that don't tune in the lower half, counts in those that do in the upper."""
+    main, extra = _total(*arrays)
+    return main | extra << np.uint64(32), []
+
+
+def _all(answers: np.ndarray) -> np.ndarray:
+    return (answers & _LOWER) + (answers >> np.uint64(32))
 
 
 def learn_weights(cells: pa.Table) -> np.ndarray:
@@ -100,9 +105,10 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
     """The log10 probability of every whole text under a model of the training documents.
 
     Reads ``doc_id`` and ``text``; ``is_training`` is a condition on ``doc_id``. One
-    training document in sixteen, by a hash of its id, tunes the weights. Returns ``doc_id``, ``n_tokens`` (with the
-    end of the text), ``n_known`` (those seen in training), ``train_tokens``,
-    ``base_score`` (add-one unigrams over all training documents) and ``score``.
+    training document in sixteen, by a hash of its id, tunes the weights, and counts like
+    any other once they are learned. Returns ``doc_id``, ``n_tokens`` (with the end of the
+    text), ``n_known`` (those seen in training), ``train_tokens``, ``base_score`` (add-one
+    unigrams) and ``score``, both over all training documents.
     A null text is empty: its only token is the end.
     """
     tunes = F.pmod(F.xxhash64("doc_id"), F.lit(16)) == 0
@@ -120,31 +126,41 @@ def _score(corpus: Batches) -> DataFrame:
 
     def send_pairs(fields: dict, ids: pa.Array, texts: pa.Array) -> Arrays:
         t = _Tokens(texts, fields["role"].values.to_numpy())
-        return [t.pairs, t.counts(t.pair, len(t.pairs), TRAIN)]
+        return [t.pairs, *(t.counts(t.pair, len(t.pairs), r) for r in (TRAIN, TUNE))]
 
-    words = staged(ask(corpus.rows, ranges, send_words, [("<u8", 8), ("<u4", 4), ("<u4", 4)], _answer_words, 8), "words")
-    pairs = staged(ask(corpus.rows, ranges, send_pairs, [("<u8", 8), ("<u4", 4)], _answer_pairs, 4), "word-pairs")
+    columns = [("<u8", 8), ("<u4", 4), ("<u4", 4)]
+    words = staged(ask(corpus.rows, ranges, send_words, columns, _answer_words, 8), "words")
+    pairs = staged(ask(corpus.rows, ranges, send_pairs, columns, _answer_pairs, 8), "word-pairs")
     sums = words.select(*(F.sum(F.col("totals")[k]) for k in range(3))).first()
     main_tokens, extra_tokens, n_known = (int(x or 0) for x in sums)
     all_tokens = main_tokens + extra_tokens
     answered = with_answers(corpus.rows, words=words, pairs=pairs)
 
-    def estimates(fields: dict, texts: pa.Array) -> tuple[_Tokens, np.ndarray, np.ndarray, np.ndarray]:
-        """Tokens, their training counts, their contexts' buckets and the three estimates of each."""
+    def estimates(fields: dict, texts: pa.Array, whole: bool) -> tuple[_Tokens, np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens, their training counts, their contexts' buckets and the three estimates of each.
+
+        The first two estimates leave out the tuning documents unless ``whole``.
+        """
         t = _Tokens(texts, fields["role"].values.to_numpy())
         word = read_answers(fields["words"], t.words, ranges, 8, "<u8")
-        pair = read_answers(fields["pairs"], t.pairs, ranges, 4, "<u4")[t.pair]
-        main, known = (word & np.uint64(0xFFFFFFFF))[t.word], (word >> np.uint64(32))[t.word]
-        context = (word & np.uint64(0xFFFFFFFF))[t.context]
+        pair = read_answers(fields["pairs"], t.pairs, ranges, 8, "<u8")
+        known = _all(word)
+        word, pair = (known, _all(pair)) if whole else (word & _LOWER, pair & _LOWER)
+        context, n_counted = word[t.context], all_tokens if whole else main_tokens
+        known = known[t.word]
         three = np.stack(
-            [pair / np.maximum(context, 1), main / max(main_tokens, 1), (known + 1.0) / (all_tokens + n_known + 1)]
+            [
+                pair[t.pair] / np.maximum(context, 1),
+                word[t.word] / max(n_counted, 1),
+                (known + 1.0) / (all_tokens + n_known + 1),
+            ]
         )
         return t, known, np.minimum(np.ceil(np.log2(context + 1.0)), BUCKETS - 1).astype(np.int64), three
 
     def tune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fields, _, texts in each_document_batch(batches):
             chosen = fields["role"].values.to_numpy() == TUNE
-            t, _, bucket, three = estimates(fields, texts)
+            t, _, bucket, three = estimates(fields, texts, whole=False)
             held = np.repeat(chosen, t.n_tokens)
             bucket, three = bucket[held], three[:, held]
             cell = np.minimum(-2 * np.log2(np.maximum(three[:2], 2.0**-31)), CELLS - 1).astype(np.int64)
@@ -162,7 +178,7 @@ def _score(corpus: Batches) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fields, ids, texts in each_document_batch(batches):
-            t, known, bucket, three = estimates(fields, texts)
+            t, known, bucket, three = estimates(fields, texts, whole=True)
             model = np.log10((weights[bucket].T * three).sum(axis=0))
             starts = t.ends - t.n_tokens
             columns = [t.n_tokens, np.add.reduceat((known > 0).astype(np.int64), starts)]

@@ -137,6 +137,16 @@ def test_scores_are_log_probabilities(docs, empty):
     assert score_documents(empty, F.lit(True)).count() == 0
 
 
+def test_copies_of_any_training_text_score_alike(spark):
+    from pyspark.sql import functions as F
+
+    # made-up words, no two texts share one; every text stands in a training and in a held-out document
+    rows = [(i, " ".join(f"w{i % 100}x{k}" for k in range(20))) for start in (100, 300) for i in range(start, start + 64)]
+    scores = score_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") < 300)
+    held_out = [r.score for r in scores.where("doc_id >= 300").collect()]
+    assert held_out == pytest.approx([held_out[0]] * 64)
+
+
 def test_languages_are_told_apart(spark, docs, empty):
     # invented sentences of two made-up vocabularies
     rows = [(f"{a} {b} {a}{b}", lang) for lang, ws in (("aa", ["mola", "keru", "tasi"]), ("bb", ["strix", "vund", "grolz"]))
