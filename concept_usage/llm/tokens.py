@@ -4,11 +4,15 @@ A byte-level tokenizer cuts a text into words, numbers, punctuation and white
 space before it looks for tokens, and no token crosses a cut. So a text's ids
 are the ids of such pieces, one after another, and each distinct piece of a
 batch needs to be encoded only once. Pieces are told apart by a 64-bit hash.
+Added tokens, such as the end of a text, have one id wherever a text spells them
+out. Each is a piece of its own, and what stands around it is cut like other texts.
+Options by which added tokens take in white space or need whole words are not followed.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -41,15 +45,18 @@ def tokenizer_spec(path: str | None = None) -> str:
 
 
 class BulkTokenizer:
-    """Encodes batches of texts; strings of special tokens in a text are ordinary text."""
+    """Encodes batches of texts to the ids that the library gives for each text."""
 
     def __init__(self, spec: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.library = Tokenizer.from_str(spec)
-        self.library.encode_special_tokens = True
         vocabulary = self.library.get_vocab(with_added_tokens=False)
-        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # of each token; it has a character for each
-        self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        added = {i: token.content.encode() for i, token in self.library.get_added_tokens_decoder().items()}
+        self.n_bytes = np.zeros(max(*vocabulary.values(), *added) + 1, np.int64)  # of each token
+        self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]  # a character for each byte
+        self.n_bytes[list(added)] = [len(token) for token in added.values()]
+        self.added = sorted(added.values(), key=len, reverse=True)
+        self.any_added = re.compile(b"|".join(map(re.escape, self.added)))
         self._forget()
 
     def _forget(self) -> None:
@@ -96,6 +103,15 @@ class BulkTokenizer:
         places[:, order] = self.places[:, at]
         return places[:, codes]
 
+    def _added_tokens(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Start and end of each added token that a text spells out, in a row each."""
+        raw = data.tobytes()
+        if not any(token in raw for token in self.added):
+            return np.zeros((0, 2), np.int64)
+        ends = offsets.tolist()
+        spans = [m.span() for i, j in zip(ends, ends[1:]) for m in self.any_added.finditer(raw, i, j)]
+        return np.array(spans, np.int64).reshape(-1, 2)
+
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the len + 1 offsets of each text's ids. A null text is empty.
 
@@ -104,7 +120,11 @@ class BulkTokenizer:
         if len(self.known) > MEMO_PIECES:
             self._forget()
         data, offsets = text_bytes(texts)
-        cuts = piece_starts(data, offsets)
+        added = self._added_tokens(data, offsets)
+        cuts = piece_starts(data, np.sort(np.concatenate([offsets, added.ravel()])) if len(added) else offsets)
+        if len(added):
+            token = np.searchsorted(added[:, 0], cuts) - 1  # the last one that starts before the cut
+            cuts = cuts[(token < 0) | (cuts >= added[token, 1])]
         starts, lengths = self._places(data, cuts, np.append(cuts[1:], len(data))[: len(cuts)])
         ids = self.ids[ragged(starts, lengths)]
         ends = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(cuts, offsets)]

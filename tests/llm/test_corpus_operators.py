@@ -41,11 +41,14 @@ def empty(spark):
 
 def test_bulk_tokens_equal_the_library(docs):
     import pyarrow as pa
-
-    own = BulkTokenizer(tokenizer_spec())
-    ids, ends = own.encode(pa.array(TEXTS))
-    for i, text in enumerate(TEXTS):
-        assert ids[ends[i] : ends[i + 1]].tolist() == own.library.encode(text or "", add_special_tokens=False).ids
+    from tokenizers import Tokenizer
+
+    end = "<|endoftext|>"  # made-up texts that spell out the token, whole, cut off, or across two texts
+    texts = [*TEXTS, end, f"One. {end}two  {end}{end}\n\n{end} é", f" a{end}b  ", "three <|endof", "text|> four", f"x <{end}>"]
+    library = Tokenizer.from_str(tokenizer_spec())
+    ids, ends = BulkTokenizer(tokenizer_spec()).encode(pa.array(texts))
+    for i, text in enumerate(texts):
+        assert ids[ends[i] : ends[i + 1]].tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("top", [2, 50_000, 1 << 63])
