@@ -41,3 +41,14 @@ def mapping_token(source_name: ColumnOrName, code: ColumnOrName, escape: bool =
     if escape:
         name, value = escape_separators(name), escape_separators(value)
     return F.concat(name, F.lit(":"), value)
+
+
+def name_words(c: ColumnOrName) -> Column:
+    """The distinct words of a name in lower case and code-point order, joined by spaces.
+
+    A word is a run of letters, combining marks and digits.  Names with the
+    same words therefore agree whatever their word order and punctuation;
+    accents stay significant.  Empty for a name without words.
+    """
+    words = F.regexp_extract_all(F.lower(_col(c)), F.lit(r"([\p{L}\p{M}\p{Nd}]+)"), F.lit(1))
+    return F.array_join(F.array_sort(F.array_distinct(words)), " ")

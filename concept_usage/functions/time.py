@@ -23,3 +23,11 @@ def timestamp_text(c: Column | str) -> Column:
     parts = F.split(col.cast("string"), r"\.")
     whole, fraction = parts[0], F.try_element_at(parts, F.lit(2))
     return F.when(fraction.isNull(), whole).otherwise(F.concat(whole, F.lit("."), F.rpad(fraction, 6, "0")))
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from one wall-clock time to another, whatever the session's time zone."""
+    start, end = (F.col(c) if isinstance(c, str) else c for c in (start, end))
+    parts = (("DAY", 86_400), ("HOUR", 3_600), ("MINUTE", 60), ("SECOND", 1))
+    seconds = sum(F.extract(F.lit(unit), end - start).cast("decimal(18,6)") * size for unit, size in parts)
+    return (seconds * 1_000_000).cast("bigint")

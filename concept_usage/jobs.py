@@ -13,7 +13,20 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concept_usage.operators import analytics, dictionary, double_entries, filters, quality, timeliness, usage
+from concept_usage.operators import (
+    analytics,
+    dictionary,
+    double_entries,
+    episodes,
+    filters,
+    hierarchy,
+    names,
+    panels,
+    quality,
+    results,
+    timeliness,
+    usage,
+)
 from concept_usage.operators.report import count_sections
 from concept_usage.plans import export, prevalence
 from concept_usage.session import fresh_work_dir
@@ -257,6 +270,78 @@ def duplicate_fact_entries(spark: SparkSession, folder: str) -> DataFrame:
     return found[0].unionByName(found[1])
 
 
+# -- sets, places and visits ---------------------------------------------------------
+
+
+def concept_set_members(spark: SparkSession, folder: str) -> DataFrame:
+    """All members of each set concept, through sets within sets, with their use."""
+    return hierarchy.concept_set_members(
+        read_parquet_table(spark, folder, "concept", also=("is_set",)),
+        read_parquet_table(spark, folder, "concept_set"),
+        usage.usage_counts(scan_obs(spark, folder), scan_clinical_orders(spark, folder)),
+    )
+
+
+def yearly_usage_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly use per location, each location including those below it."""
+    visit = ("encounter_id",)
+    roles = usage.usage_roles(
+        read_parquet_table(spark, folder, "obs", also=visit),
+        read_parquet_table(spark, folder, "clinical_orders", also=visit),
+        keep=visit,
+    )
+    return hierarchy.yearly_usage_by_location(
+        roles, read_parquet_table(spark, folder, "encounter"), read_parquet_table(spark, folder, "location")
+    )
+
+
+def orders_with_results(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders led to a recorded result, and how soon."""
+    members = hierarchy.set_members(
+        read_parquet_table(spark, folder, "concept", also=("is_set",)), read_parquet_table(spark, folder, "concept_set")
+    )
+    return results.orders_with_results(
+        read_parquet_table(spark, folder, "obs", also=("person_id",)),
+        read_parquet_table(spark, folder, "clinical_orders", also=("patient_id", "date_activated")),
+        members,
+    )
+
+
+def measurement_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated recordings of one question for one patient, counted once per episode."""
+    return episodes.measurement_episodes(read_parquet_table(spark, folder, "obs", also=("person_id",)))
+
+
+def concepts_recorded_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of concepts that at least 1% of all visits hold."""
+    return panels.concepts_recorded_together(
+        read_parquet_table(spark, folder, "obs", also=("encounter_id",)),
+        read_parquet_table(spark, folder, "clinical_orders", also=("encounter_id",)),
+    )
+
+
+# -- names -----------------------------------------------------------------------------
+
+
+def mapping_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """External codes to suggest for used concepts that have none."""
+    t = read_parquet_tables(spark, folder)
+    return names.mapping_suggestions(
+        t.concept,
+        t.concept_name,
+        t.concept_reference_map,
+        read_parquet_table(spark, folder, "concept_reference_term", also=("name",)),
+        t.concept_reference_source,
+        usage.used_concept_ids(t.obs, t.clinical_orders),
+    )
+
+
+def misspelt_concept_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of English names that a single typing error turns into each other."""
+    t = read_parquet_tables(spark, folder)
+    return names.misspelt_concept_names(t.concept, t.concept_name, usage.usage_counts(t.obs, t.clinical_orders))
+
+
 # -- report ----------------------------------------------------------------------
 
 

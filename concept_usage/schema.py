@@ -75,6 +75,36 @@ TABLE_COLUMNS: dict[str, tuple[tuple[str, str], ...]] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(TABLE_COLUMNS)
 
+# Tables beside the report's nine that some jobs need: the members of set
+# concepts, and the visits and places that fact rows belong to.
+CONTEXT_COLUMNS: dict[str, tuple[tuple[str, str], ...]] = {
+    "concept_set": (
+        ("concept_set_id", "bigint"),
+        ("concept_set", "bigint"),
+        ("concept_id", "bigint"),
+    ),
+    "encounter": (
+        ("encounter_id", "bigint"),
+        ("location_id", "bigint"),
+        ("encounter_datetime", "timestamp_ntz"),
+    ),
+    "location": (
+        ("location_id", "bigint"),
+        ("name", "string"),
+        ("parent_location", "bigint"),
+    ),
+}
+
+CONTEXT_TABLES: tuple[str, ...] = tuple(CONTEXT_COLUMNS)
+
+# Columns that only some jobs need; a read names those it wants.
+FURTHER_COLUMNS: dict[str, dict[str, str]] = {
+    "obs": {"encounter_id": "bigint", "person_id": "bigint"},
+    "clinical_orders": {"encounter_id": "bigint", "patient_id": "bigint", "date_activated": "timestamp_ntz"},
+    "concept": {"is_set": "int"},
+    "concept_reference_term": {"name": "string"},
+}
+
 # Fact tables grow with clinical activity; the others with the vocabulary.
 FACT_TABLES: tuple[str, ...] = ("obs", "clinical_orders")
 
@@ -151,15 +181,23 @@ ENTRY_TIME: dict[str, str] = {"obs": "date_created", "clinical_orders": "date_cr
 PATIENT: dict[str, str] = {"obs": "person_id", "clinical_orders": "patient_id"}
 
 
-def conform(df: DataFrame, table: str, with_entry_time: bool = False, with_patient: bool = False) -> DataFrame:
+def conform(
+    df: DataFrame,
+    table: str,
+    with_entry_time: bool = False,
+    with_patient: bool = False,
+    also: tuple[str, ...] = (),
+) -> DataFrame:
     """Select the declared columns of ``table`` from ``df`` with declared types.
 
     Extra columns are ignored; a missing declared column is an error.  With
     ``with_entry_time`` a fact table also keeps its entry-time column (as
     TIMESTAMP_NTZ), and with ``with_patient`` its patient id (as BIGINT),
-    when they are not declared already.
+    when they are not declared already.  ``also`` names further columns to
+    keep, of those in :data:`FURTHER_COLUMNS`.
     """
-    columns = list(TABLE_COLUMNS[table])
+    columns = list(TABLE_COLUMNS.get(table) or CONTEXT_COLUMNS[table])
+    columns += [(name, FURTHER_COLUMNS[table][name]) for name in also]
     if with_entry_time and ENTRY_TIME[table] not in dict(columns):
         columns.append((ENTRY_TIME[table], "timestamp_ntz"))
     if with_patient and PATIENT[table] not in dict(columns):

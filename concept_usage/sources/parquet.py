@@ -20,14 +20,19 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_parquet_table(
-    spark: SparkSession, folder: str, table: str, with_entry_time: bool = False, with_patient: bool = False
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    with_entry_time: bool = False,
+    with_patient: bool = False,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
     """One source table from a snapshot folder, with its declared schema.
 
-    ``with_entry_time`` keeps a fact table's entry time as well, and
-    ``with_patient`` its patient id.
+    ``with_entry_time`` keeps a fact table's entry time as well,
+    ``with_patient`` its patient id, and ``also`` the further columns it names.
     """
-    return conform(spark.read.parquet(table_path(folder, table)), table, with_entry_time, with_patient)
+    return conform(spark.read.parquet(table_path(folder, table)), table, with_entry_time, with_patient, also)
 
 
 def read_raw_parquet_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -8,12 +8,14 @@ import math
 
 import duckdb
 
-from concept_usage.schema import TABLE_NAMES
+from concept_usage.schema import CONTEXT_TABLES, TABLE_NAMES
 
 
 def normal(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     return v
@@ -25,8 +27,8 @@ def bag(rows) -> collections.Counter:
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the nine tables of ``folder`` as views."""
+    """A DuckDB connection with the source tables of ``folder`` as views."""
     con = duckdb.connect()
-    for t in TABLE_NAMES:
+    for t in TABLE_NAMES + CONTEXT_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
