@@ -18,6 +18,7 @@ from concept_usage.llm.packing import pack_documents
 from concept_usage.llm.page_text import extract_text
 from concept_usage.llm.quality import judge_quality
 from concept_usage.llm.repeated_passages import remove_repeats
+from concept_usage.llm.sharding import assign_shards
 from concept_usage.llm.staging import staged
 from concept_usage.llm.token_files import read_token_digests, write_token_files
 from concept_usage.llm.tokens import tokenizer_spec
@@ -109,3 +110,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of four-word phrases are 85% alike."""
     found = near_duplicates(documents(spark, folder), size=4, percent=85)
     return found.withColumnRenamed("n_ngrams", "n_shingles")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in eight shards of nearly equal size, equal texts together."""
+    shard = assign_shards(documents(spark, folder), shards=8)
+    return shard.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
