@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concept_usage.llm.byte_text import ALPHANUMERIC, find_words, ragged, slices
+from concept_usage.llm.byte_text import ALPHANUMERIC, BASE, find_words, ragged, slices
 from concept_usage.llm.staging import add_columns, staged
 
 WINDOW = 10
@@ -30,7 +30,7 @@ FOUND = "n_words bigint, n_hit bigint, hit_spans array<struct<first:int,last:int
 
 @dataclass
 class WindowIndex:
-    """The windows of some items, found by their rarest word."""
+    """The distinct windows of some items, found by their rarest word."""
 
     words: np.ndarray  # word hashes of all items, one item after another
     keys: np.ndarray  # distinct rarest words, ascending
@@ -38,7 +38,9 @@ class WindowIndex:
     start: np.ndarray  # of each window: where it starts in words
     size: np.ndarray  # and how many words it has
     place: np.ndarray  # and where in it the rarest word stands
-    item: np.ndarray  # and its item
+    holders: np.ndarray  # and where the items that hold it start in item
+    n_holders: np.ndarray  # and how many they are
+    item: np.ndarray
     items: list[str]
 
 
@@ -75,6 +77,15 @@ def index_items(items: pa.Table, docs: DataFrame) -> WindowIndex:
     count = np.append(count_words(docs, vocabulary)[word], np.full(WINDOW, np.iinfo(np.int64).max))
     in_window = np.stack([np.where(k < size, count[start + k], np.iinfo(np.int64).max) for k in range(WINDOW)])
     place = in_window.argmin(axis=0) if len(start) else np.zeros(0, np.int64)
+    # items often share a template: each distinct window is looked for once, whoever holds it
+    words = np.append(found.hash, np.zeros(WINDOW, np.uint64))
+    content = size.astype(np.uint64)
+    for k in range(WINDOW):
+        content = content * BASE + np.where(k < size, words[start + k], np.uint64(0))
+    _, pick, window = np.unique(content, return_index=True, return_inverse=True)
+    held, item = np.unique(np.stack([window, item]), axis=1)
+    n_holders = np.bincount(held, minlength=len(pick))
+    start, size, place = start[pick], size[pick], place[pick]
     rarest = found.hash[start + place]
     order = np.argsort(rarest, kind="stable")
     keys, first = np.unique(rarest[order], return_index=True)
@@ -85,7 +96,9 @@ def index_items(items: pa.Table, docs: DataFrame) -> WindowIndex:
         start[order],
         size[order],
         place[order],
-        item[order],
+        (np.cumsum(n_holders) - n_holders)[order],
+        n_holders[order],
+        item,
         [str(i) for i in items["item_id"].to_pylist()],
     )
 
@@ -143,7 +156,9 @@ def _mark(batch: pa.RecordBatch, index: WindowIndex, later: bool) -> list[pa.Arr
     n, total = batch.num_rows, len(found.hash)
     start, window = find_windows(index, found.hash, found.first)
     text = np.searchsorted(found.first, start, side="right") - 1
-    pairs = np.unique(np.stack([text, index.item[window]]), axis=1)
+    seen, held = np.unique(np.stack([text, window]), axis=1)
+    n_holders = index.n_holders[held]
+    pairs = np.unique(np.stack([np.repeat(seen, n_holders), index.item[ragged(index.holders[held], n_holders)]]), axis=1)
     items: list[set[str]] = [set() for _ in range(n)]
     for t, i in pairs.T.tolist():
         items[t].add(index.items[i])

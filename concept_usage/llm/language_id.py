@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from concept_usage.llm.staging import add_columns
 
-#: Sampled labelled rows per language, and characters taken from each: the bound of what is learned from.
-SAMPLE_ROWS = 2_000
-SAMPLE_CHARS = 1_000
-DICTIONARY_BYTES = 1_000_000
+#: Passages sampled per language, each of another text, and the characters of one: the bound of what is learned from.
+SAMPLE_PASSAGES = 1_000
+PASSAGE_CHARS = 1_000
 CHUNK_BYTES = 512
 LEVEL = 3
 UNKNOWN = "und"
@@ -40,20 +39,25 @@ def letters(text: str) -> bytes:
 def learn_languages(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary of sample text per value of ``lang``.
 
-    Reads ``text`` and ``lang``; rows that lack either are ignored. About
-    ``SAMPLE_ROWS`` rows per language are drawn by a hash of their text, so the
-    driver receives a bounded amount however large the table is.
+    Reads ``text`` and ``lang``; rows that lack either are ignored. Of each language about
+    ``SAMPLE_PASSAGES`` distinct texts are drawn by their hash, or all if it has fewer, and
+    of each text one passage from anywhere in it. Copies count once, so a language
+    is learned however many copies it has. The driver receives a bounded amount at any
+    size of the table.
     """
+    longest = F.greatest(F.char_length("text") - PASSAGE_CHARS + 1, F.lit(1))
+    begin = (F.pmod(F.xxhash64(F.lit("begin"), "text"), longest) + 1).cast("int")
     rows = labelled.where("lang is not null and text is not null").select(
-        "lang", F.xxhash64("text").alias("draw"), F.substring("text", 1, SAMPLE_CHARS).alias("sample")
+        "lang", F.xxhash64("text").alias("draw"), F.substring("text", begin, F.lit(PASSAGE_CHARS)).alias("sample")
     )
-    share = rows.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(SAMPLE_ROWS) / F.count("*")).alias("share"))
+    texts = F.approx_count_distinct("draw")
+    share = rows.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(SAMPLE_PASSAGES) / texts).alias("share"))
     # one row per language, each of which gets a dictionary anyway; the texts stay where they are
-    drawn = rows.join(F.broadcast(share), "lang").where(F.pmod("draw", F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    drawn = rows.join(F.broadcast(share), "lang").where(F.shiftrightunsigned("draw", 1) < F.col("share") * 2.0**63)
     samples: dict[str, list[bytes]] = {}
     for row in sorted(drawn.select("lang", "draw", "sample").distinct().collect()):
         samples.setdefault(row["lang"], []).append(letters(row["sample"]))
-    return {lang: b" ".join(of)[:DICTIONARY_BYTES] for lang, of in samples.items()}
+    return {lang: b" ".join(of) for lang, of in samples.items()}
 
 
 def _ready(dictionaries: dict[str, bytes]) -> list[zstandard.ZstdCompressor]:
@@ -76,6 +80,7 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], least_ma
     second best, from 0 to 1 (1 with a single language). ``lang_clear`` is false
     where it is below ``least_margin``. A text that is null or has no letter gets
     ``und``, margin 0, and is not clear; so does every text if nothing was learned.
+    Of languages that fit equally well, the first in the order of ``dictionaries`` wins.
     """
     languages = list(dictionaries)
 

@@ -147,25 +147,32 @@ def group_similar(sets: np.ndarray, first: np.ndarray, cluster: np.ndarray, perc
     order = np.argsort(keys)
     new = np.ones(len(keys), bool)
     new[1:] = keys[order[1:]] != keys[order[:-1]]
-    starts, holders = np.flatnonzero(new), owner[order]
+    starts = np.flatnonzero(new)
     length = np.diff(np.append(starts, len(keys)))
     gram = np.empty(len(keys), np.int64)
     gram[order] = np.cumsum(new) - 1
     _, leader, of = np.unique(cluster, return_index=True, return_inverse=True)
     leader, root = leader[of], np.arange(n)
+    # sets by cluster, and each set's place among its own: a set is never held against other clusters
+    by_cluster, n_members = np.argsort(of, kind="stable"), np.bincount(of)
+    begin = np.cumsum(n_members) - n_members
+    place = np.empty(n, np.int64)
+    place[by_cluster] = ragged(np.zeros(len(begin), np.int64), n_members)
+    holders = place[owner[order]]
     for i in range(n):
         if i != leader[i] and root[i] == root[leader[i]]:
             continue  # whoever is not in the leader's group will be compared with this set
         mine = np.sort(gram[first[i] : first[i + 1]])
         mine = mine[length[mine] > 1]
-        overlap = np.zeros(n, np.int64)
+        members = by_cluster[begin[of[i]] : begin[of[i]] + n_members[of[i]]]
+        overlap = np.zeros(len(members), np.int64)
         cuts = np.flatnonzero(np.diff(np.cumsum(length[mine]) // FRAGMENT_ENTRIES)) + 1
         for fragment in np.split(mine, cuts):
-            overlap += np.bincount(holders[ragged(starts[fragment], length[fragment])], minlength=n)
-        similar = np.flatnonzero((100 * overlap >= percent * (size[i] + size - overlap)) & (overlap > 0))
-        groups = np.unique(np.append(root[similar], root[i]))
+            overlap += np.bincount(holders[ragged(starts[fragment], length[fragment])], minlength=len(members))
+        alike = (100 * overlap >= percent * (size[i] + size[members] - overlap)) & (overlap > 0)
+        groups = np.unique(np.append(root[members[alike]], root[i]))
         if len(groups) > 1:
-            root[np.isin(root, groups)] = groups[0]
+            root[members[np.isin(root[members], groups)]] = groups[0]
     return root
 
 

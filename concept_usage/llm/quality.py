@@ -104,7 +104,8 @@ def usual_ranges(measured: DataFrame) -> DataFrame:
     Sketches are built once per (lang, source) and merged for the languages, so the
     documents are read once. The quartiles of few documents say little, so limits
     move towards wider ones of the language, the less the more documents there are.
-    A null language or source is a kind of its own.
+    A document that is alone in its source is judged by its language. A null language
+    or source is a kind of its own.
     """
     rates = _rates()
     usable = measured.where("n_words > 0").select(
@@ -135,7 +136,9 @@ def usual_ranges(measured: DataFrame) -> DataFrame:
         low, high = F.col(f"own.{rate}.low"), F.col(f"own.{rate}.high")
         below = F.greatest(low - F.col(f"wider.{rate}.low"), F.lit(0.0))
         above = F.greatest(F.col(f"wider.{rate}.high") - high, F.lit(0.0))
-        return F.struct((low - share * below).alias("low"), (high + share * above).alias("high"))
+        own_and_wider = F.struct((low - share * below).alias("low"), (high + share * above).alias("high"))
+        # a document can't be the only evidence for what is usual
+        return F.when(F.col("n") == 1, F.col(f"wider.{rate}")).otherwise(own_and_wider)
 
     return joined.select("lang", "source", F.struct(*(widened(rate).alias(rate) for rate in rates)).alias("usual"))
 
