@@ -69,7 +69,8 @@ def _total(keys: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
 def _answer_words(arrays: Arrays) -> tuple[np.ndarray, list[int]]:
     keys, train, tune = arrays
     answers, _ = _answer_pairs(arrays)
-    return answers, [int(train.sum()), int(tune.sum()), len(np.unique(keys[answers > 0]))]
+    known, tuned_without = (len(np.unique(keys[seen])) for seen in (answers > 0, answers & _LOWER > 0))
+    return answers, [int(train.sum()), int(tune.sum()), known, tuned_without]
 
 
 def _answer_pairs(arrays: Arrays) -> tuple[np.ndarray, list[int]]:
@@ -128,31 +129,31 @@ def _score(corpus: Batches) -> DataFrame:
         t = _Tokens(texts, fields["role"].values.to_numpy())
         return [t.pairs, *(t.counts(t.pair, len(t.pairs), r) for r in (TRAIN, TUNE))]
 
-    columns = [("<u8", 8), ("<u4", 4), ("<u4", 4)]
-    words = staged(ask(corpus.rows, ranges, send_words, columns, _answer_words, 8), "words")
-    pairs = staged(ask(corpus.rows, ranges, send_pairs, columns, _answer_pairs, 8), "word-pairs")
-    sums = words.select(*(F.sum(F.col("totals")[k]) for k in range(3))).first()
-    main_tokens, extra_tokens, n_known = (int(x or 0) for x in sums)
+    counts = [("<u4", 4), ("<u4", 4)]
+    words = staged(ask(corpus.rows, ranges, send_words, [("<u8", 8), *counts], _answer_words, 8), "words")
+    # Hashes hardly compress. Five bytes tell the pairs of one range apart but for one in a million.
+    pairs = staged(ask(corpus.rows, ranges, send_pairs, [("<u8", 5), *counts], _answer_pairs, 8), "word-pairs")
+    sums = words.select(*(F.sum(F.col("totals")[k]) for k in range(4))).first()
+    main_tokens, extra_tokens, n_known, main_known = (int(x or 0) for x in sums)
     all_tokens = main_tokens + extra_tokens
     answered = with_answers(corpus.rows, words=words, pairs=pairs)
 
     def estimates(fields: dict, texts: pa.Array, whole: bool) -> tuple[_Tokens, np.ndarray, np.ndarray, np.ndarray]:
         """Tokens, their training counts, their contexts' buckets and the three estimates of each.
 
-        The first two estimates leave out the tuning documents unless ``whole``.
+        The estimates leave out the tuning documents unless ``whole``.
         """
         t = _Tokens(texts, fields["role"].values.to_numpy())
         word = read_answers(fields["words"], t.words, ranges, 8, "<u8")
         pair = read_answers(fields["pairs"], t.pairs, ranges, 8, "<u8")
-        known = _all(word)
-        word, pair = (known, _all(pair)) if whole else (word & _LOWER, pair & _LOWER)
-        context, n_counted = word[t.context], all_tokens if whole else main_tokens
-        known = known[t.word]
+        word, pair = (_all(word), _all(pair)) if whole else (word & _LOWER, pair & _LOWER)
+        context, known = word[t.context], word[t.word]
+        n_counted, n_distinct = (all_tokens, n_known) if whole else (main_tokens, main_known)
         three = np.stack(
             [
                 pair[t.pair] / np.maximum(context, 1),
-                word[t.word] / max(n_counted, 1),
-                (known + 1.0) / (all_tokens + n_known + 1),
+                known / max(n_counted, 1),
+                (known + 1.0) / (n_counted + n_distinct + 1),
             ]
         )
         return t, known, np.minimum(np.ceil(np.log2(context + 1.0)), BUCKETS - 1).astype(np.int64), three
