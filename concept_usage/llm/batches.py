@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,6 +104,15 @@ def from_planes(data: bytes, n: int, width: int, kind: str) -> np.ndarray:
     return out.view(kind).ravel()
 
 
+def _packed(data: bytes) -> bytes:
+    """Counts and answers are mostly small; entropy coding halves what Spark's fast codecs leave of them."""
+    return zstandard.ZstdCompressor(level=1).compress(data)
+
+
+def _unpacked(data: pa.Scalar) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(data.as_buffer())
+
+
 def _routes(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
     """The order that puts keys of one hash range together, and how many each range has."""
     route = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.uint32)
@@ -136,7 +146,7 @@ def ask(
             ends = np.cumsum(counts)
             used = np.flatnonzero(counts)
             data = [
-                b"".join(to_planes(a[ends[r] - counts[r] : ends[r]], w) for a, (_, w) in zip(arrays, columns))
+                _packed(b"".join(to_planes(a[ends[r] - counts[r] : ends[r]], w) for a, (_, w) in zip(arrays, columns)))
                 for r in used
             ]
             yield pa.RecordBatch.from_arrays(
@@ -153,7 +163,7 @@ def ask(
         counts = table["n"].to_pylist()
         parts: list[Arrays] = [[] for _ in columns]
         for n, data in zip(counts, table["data"]):
-            raw, at = data.as_buffer(), 0
+            raw, at = memoryview(_unpacked(data)), 0
             for part, (kind, w) in zip(parts, columns):
                 part.append(from_planes(raw[at : at + n * w], n, w, kind))
                 at += n * w
@@ -162,7 +172,7 @@ def ask(
         answers, totals = answer(arrays)
         del arrays
         ends = np.cumsum(counts)
-        data = [to_planes(answers[e - n : e], width) for n, e in zip(counts, ends)]
+        data = [_packed(to_planes(answers[e - n : e], width)) for n, e in zip(counts, ends)]
         release_memory()
         rest = [[0] * len(totals)] * (len(counts) - 1)
         return pa.table(
@@ -193,6 +203,6 @@ def read_answers(column: pa.Scalar, keys: np.ndarray, ranges: int, width: int, k
     found = np.zeros(len(keys), kind)
     if len(keys):
         order, _ = _routes(keys, ranges)
-        parts = [x["answers"].as_buffer() for x in column]
-        found[order] = np.concatenate([from_planes(p, p.size // width, width, kind) for p in parts])
+        parts = [_unpacked(x["answers"]) for x in column]
+        found[order] = np.concatenate([from_planes(p, len(p) // width, width, kind) for p in parts])
     return found
