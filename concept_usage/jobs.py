@@ -500,14 +500,17 @@ def table_dump_csv(spark: SparkSession, folder: str) -> DataFrame:
 def usage_counts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly counts stored from older rows, then refreshed with newer ones.
 
-    The cutoff is the median entry time of the observations, so both the
+    The cutoff is the median entry time of all rows, so both the
     initial build and the refresh have rows to count; the refresh ends just
     after the last entry time.  It runs twice; the second run adds nothing.
     """
     obs = read_parquet_table(spark, folder, "obs", with_entry_time=True)
     orders = read_parquet_table(spark, folder, "clinical_orders", with_entry_time=True)
-    cutoff, last = obs.agg(F.percentile_approx("date_created", 0.5), F.max("date_created")).first()
-    end = max(last, orders.agg(F.max("date_created")).first()[0] or last) + datetime.timedelta(microseconds=1)
+    entered = obs.select("date_created").union(orders.select("date_created"))
+    cutoff, last = entered.agg(F.percentile_approx("date_created", 0.5), F.max("date_created")).first()
+    if last is None:  # no row has an entry time
+        cutoff = last = datetime.datetime(1970, 1, 1)
+    end = last + datetime.timedelta(microseconds=1)
     counts = fresh_work_dir(spark, "usage-counts")
     upsert.build_counts(counts, obs, orders, cutoff)
     upsert.add_new_rows(counts, obs, orders, cutoff, end)

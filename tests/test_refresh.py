@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from concept_usage import jobs
 from concept_usage.streaming.upsert import add_new_rows, build_counts, read_counts
 
 OBS = "concept_id bigint, value_coded bigint, obs_datetime timestamp_ntz, date_created timestamp_ntz, voided int"
@@ -64,3 +65,13 @@ def test_a_refresh_must_follow_stored_counts(spark, scratch):
     build_counts(f"{scratch}/counts", *rows, hour(1))
     with pytest.raises(ValueError, match="no counts up to"):
         add_new_rows(f"{scratch}/counts", *rows, hour(2), hour(3))
+
+
+@pytest.mark.parametrize("with_orders", [False, True])
+def test_refresh_without_observations(spark, scratch, with_orders):
+    orders = [(1, 5, hour(1), 0), (2, 5, hour(3), 0)] if with_orders else []
+    obs = "obs_id bigint, concept_id bigint, value_coded bigint, obs_datetime timestamp_ntz, date_created timestamp_ntz, voided int"
+    spark.createDataFrame([], obs).write.parquet(f"{scratch}/obs.parquet")
+    spark.createDataFrame(orders, f"order_id bigint, {ORDERS}").write.parquet(f"{scratch}/clinical_orders.parquet")
+    got = [(r.event_type, r.concept_id, r.event_year, r.n) for r in jobs.usage_counts_upsert(spark, scratch).collect()]
+    assert got == ([("order", 5, 2024, 2)] if with_orders else [])
