@@ -19,16 +19,19 @@ from concept_usage.operators import (
     double_entries,
     episodes,
     filters,
+    gaps,
     hierarchy,
     names,
     panels,
     quality,
+    release,
     results,
+    same_meaning,
     timeliness,
     usage,
 )
 from concept_usage.operators.report import count_sections
-from concept_usage.plans import export, prevalence
+from concept_usage.plans import coded_records, export, prevalence
 from concept_usage.session import fresh_work_dir
 from concept_usage.sinks.csv import FOLDER
 from concept_usage.sources.parquet import read_parquet_table, read_parquet_tables, read_raw_parquet_table
@@ -235,6 +238,13 @@ def distinct_patients_per_concept_year(spark: SparkSession, folder: str) -> Data
     return usage.distinct_patients_per_concept_year(obs, orders)
 
 
+def shareable_usage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly use counts for release, merged where fewer than ten patients stand behind them."""
+    obs = read_parquet_table(spark, folder, "obs", with_patient=True)
+    orders = read_parquet_table(spark, folder, "clinical_orders", with_patient=True)
+    return release.shareable_usage_counts(obs, orders, scan_concept(spark, folder))
+
+
 def late_entry_lag_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """How long after the observation time observations are entered, per year."""
     return timeliness.late_entry_lag_by_year(read_parquet_table(spark, folder, "obs", with_entry_time=True))
@@ -295,6 +305,17 @@ def yearly_usage_by_location(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Months without a visit between months with some, per location."""
+    visit = ("encounter_id",)
+    return gaps.reporting_gaps(
+        read_parquet_table(spark, folder, "obs", also=visit),
+        read_parquet_table(spark, folder, "clinical_orders", also=visit),
+        read_parquet_table(spark, folder, "encounter"),
+        read_parquet_table(spark, folder, "location"),
+    )
+
+
 def orders_with_results(spark: SparkSession, folder: str) -> DataFrame:
     """How many orders led to a recorded result, and how soon."""
     members = hierarchy.set_members(
@@ -320,6 +341,40 @@ def concepts_recorded_together(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# -- external codes ---------------------------------------------------------------------
+
+
+def same_meaning_concepts(spark: SparkSession, folder: str) -> DataFrame:
+    """Concepts that share external codes, in groups, with their use."""
+    t = read_parquet_tables(spark, folder)
+    return same_meaning.same_meaning_concepts(
+        t.concept,
+        read_parquet_table(spark, folder, "concept_reference_map", also=("concept_map_type_id",)),
+        t.concept_reference_term,
+        t.concept_reference_source,
+        usage.usage_counts(t.obs, t.clinical_orders),
+    )
+
+
+def coded_record_export(spark: SparkSession, folder: str) -> DataFrame:
+    """All live observations and orders exported with external codes, read back."""
+    t = read_parquet_tables(spark, folder)
+    codes = coded_records.preferred_codes(
+        t.concept,
+        read_parquet_table(spark, folder, "concept_reference_map", also=("concept_map_type_id",)),
+        t.concept_reference_term,
+        t.concept_reference_source,
+    )
+    records = coded_records.coded_records(
+        read_parquet_table(spark, folder, "obs", with_patient=True, also=("value_numeric",)),
+        read_parquet_table(spark, folder, "clinical_orders", with_patient=True),
+        codes,
+    )
+    path = fresh_work_dir(spark, "coded-records")
+    coded_records.write_coded_records(records, path)
+    return coded_records.read_coded_records(spark, path)
+
+
 # -- names -----------------------------------------------------------------------------
 
 

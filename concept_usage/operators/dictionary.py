@@ -107,24 +107,36 @@ def escaped_reference_terms(term: DataFrame, source: DataFrame) -> DataFrame:
     )
 
 
-def valid_links(reference_map: DataFrame, term: DataFrame, source: DataFrame) -> DataFrame:
+def valid_links(
+    reference_map: DataFrame, term: DataFrame, source: DataFrame, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Map rows whose term and source exist and whose source name and code are set.
 
     Columns: concept_id, concept_reference_term_id, concept_source_id,
-    source_name, code.  Repeated map rows stay repeated.
+    source_name, code, and those of ``reference_map`` that ``keep`` names.
+    Repeated map rows stay repeated.
     """
     sources = source.filter(F.col("name").isNotNull()).select(
         "concept_source_id", F.col("name").alias("source_name")
     )
     terms = term.filter(F.col("code").isNotNull()).select("concept_reference_term_id", "concept_source_id", "code")
     return (
-        reference_map.select("concept_id", "concept_reference_term_id")
+        reference_map.select("concept_id", "concept_reference_term_id", *keep)
         .join(terms, "concept_reference_term_id", "inner")
         .join(sources, "concept_source_id", "inner")
-        .select("concept_id", "concept_reference_term_id", "concept_source_id", "source_name", "code")
+        .select("concept_id", "concept_reference_term_id", "concept_source_id", "source_name", "code", *keep)
     )
 
 
+def exchangeable_codes(reference_map: DataFrame, term: DataFrame, source: DataFrame) -> DataFrame:
+    """Codes fit to stand for a concept outside the site: valid links whose code isn't blank.
+
+    ``reference_map`` must carry ``concept_map_type_id``, which is returned
+    with the columns of :func:`valid_links`.
+    """
+    return valid_links(reference_map, term, source, keep=("concept_map_type_id",)).where("trim(code) <> ''")
+
+
 def concept_token_lists(links: DataFrame, escape: bool = False) -> DataFrame:
     """Per concept, its valid-link tokens in report order: concept_id, tokens.
 

@@ -99,10 +99,11 @@ CONTEXT_TABLES: tuple[str, ...] = tuple(CONTEXT_COLUMNS)
 
 # Columns that only some jobs need; a read names those it wants.
 FURTHER_COLUMNS: dict[str, dict[str, str]] = {
-    "obs": {"encounter_id": "bigint", "person_id": "bigint"},
+    "obs": {"encounter_id": "bigint", "person_id": "bigint", "value_numeric": "double"},
     "clinical_orders": {"encounter_id": "bigint", "patient_id": "bigint", "date_activated": "timestamp_ntz"},
     "concept": {"is_set": "int"},
     "concept_reference_term": {"name": "string"},
+    "concept_reference_map": {"concept_map_type_id": "bigint"},
 }
 
 # Fact tables grow with clinical activity; the others with the vocabulary.
