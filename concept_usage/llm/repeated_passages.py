@@ -10,10 +10,11 @@ its anchor. Equal strings have equal anchors, wherever they stand.
 1. Anchors are compared by hash across the corpus. Where an earlier document has an
    anchor with the same surroundings, all its strings are repeats. Where no other
    document has the anchor, none is. Only the rest is sorted.
-2. Suffixes at those anchors are range-partitioned by their leading bytes, with
-   splitters that Spark samples. Each range is sorted locally, eight bytes at a
-   time and only among ties (multikey sorting), and equal neighbours are compared.
-   Ranges are cut between different anchors, so no run of equals crosses a cut.
+2. Suffixes near those anchors are range-partitioned by their leading ``LENGTH``
+   bytes, with splitters that Spark samples. Each range is sorted locally, eight
+   bytes at a time and only among ties (multikey sorting), and equal neighbours are
+   compared. A run of equals may fill many ranges: each range also reports its two
+   ends, and these are compared across the cuts.
 """
 
 from __future__ import annotations
@@ -47,8 +48,9 @@ from concept_usage.llm.staging import staged
 
 LENGTH = 50
 PHRASE = 24
-#: Bytes of suffixes that a task sorts at once.
-SORT_BYTES = 1 << 20
+#: Strings that one task sorts, and suffixes that are cut into strings at once.
+SORTED_STRINGS = 500_000
+ROWS_AT_ONCE = 4096
 UNIQUE, REPEATED, UNSURE = 0, 1, 2
 NO_ID = np.iinfo(np.int64).min
 
@@ -153,49 +155,71 @@ def multikey_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, new
 
 
-def _compare_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each suffix: which of its strings an earlier document has, as bits.
-
-    Rows arrive sorted by phrase and document. So the first document seen with a
-    string is its earliest, and only the distinct strings of the phrase at hand
-    need to be remembered from one batch to the next.
-    """
-    known = np.zeros((0, 7), np.uint64)
-    known_doc, known_phrase = np.zeros(0, np.int64), None
+def _cut_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every string of ``LENGTH`` bytes in the undecided surroundings, with its place there."""
     for whole in batches:
-        for begin in range(0, whole.num_rows, SORT_BYTES // LENGTH):
-            rows = whole.slice(begin, SORT_BYTES // LENGTH)
+        for begin in range(0, whole.num_rows, ROWS_AT_ONCE):
+            rows = whole.slice(begin, ROWS_AT_ONCE)
             data, size = joined_rows(rows.column("around"), "u1")
-            doc = rows.column("order_id").to_numpy()
             n = size - LENGTH + 1
             row, place = np.repeat(np.arange(len(n)), n), ragged(np.zeros(len(n), np.int64), n)
             starts = (np.cumsum(size) - size)[row] + place
-            windows = np.zeros((len(starts), 56), np.uint8)
-            windows[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[starts]
-            if known_phrase != rows.column("phrase")[0].as_py():
-                known, known_doc = known[:0], known_doc[:0]
-            keys = np.concatenate([known, windows.view(">u8").astype(np.uint64)])
-            docs = np.concatenate([known_doc, doc[row]])
-            order, new = multikey_order(keys)
-            group = np.cumsum(new) - 1
-            earliest = np.minimum.reduceat(docs[order], np.flatnonzero(new))
-            repeated = np.empty(len(order), bool)
-            repeated[order] = earliest[group] < docs[order]
-            bits = np.zeros(len(n), np.int64)
-            np.add.at(bits, row, repeated[len(known) :].astype(np.int64) << place)
+            strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[starts]
+            others = rows.select(["order_id", "batch", "entry"]).take(pa.array(row))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("batch"), rows.column("entry"), pa.array(bits)], ["batch", "entry", "bits"]
+                [binary_rows(strings.ravel(), LENGTH * np.arange(len(row) + 1)), *others.columns, pa.array(place)],
+                ["string", "order_id", "batch", "entry", "place"],
             )
-            known_phrase = rows.column("phrase")[rows.num_rows - 1].as_py()
-            phrases = rows.column("phrase").to_pylist()
-            current = np.array([p == known_phrase for p in phrases])
-            if phrases[0] == known_phrase:
-                member = np.concatenate([np.ones(len(known), bool), current[row]])
-            else:
-                member = np.concatenate([np.zeros(len(known), bool), current[row]])
-            example = order[new]
-            chosen = member[example]
-            known, known_doc = keys[example[chosen]], earliest[chosen]
+
+
+def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sort the strings of one range and find those that an earlier document has.
+
+    A string may go on in the next range. So the last string is reported with its
+    earliest document here, without a batch, and the first string with the places for which this range
+    holds nothing earlier. Both carry the string in ``edge``.
+    """
+    rows = pa.Table.from_batches(batches).combine_chunks() if (batches := list(batches)) else None
+    if not rows:
+        return
+    data, size = joined_rows(rows["string"].combine_chunks(), "u1")
+    padded = np.zeros((len(size), -(-LENGTH // 8) * 8), np.uint8)
+    padded[:, :LENGTH] = data.reshape(-1, LENGTH)
+    order, new = multikey_order(padded.view(">u8").astype(np.uint64))
+    doc, batch, entry, place = (rows[c].to_numpy()[order] for c in ("order_id", "batch", "entry", "place"))
+    group = np.cumsum(new) - 1
+    earliest = np.minimum.reduceat(doc, np.flatnonzero(new))
+    repeated = earliest[group] < doc
+    opened = (group == 0) & ~repeated
+    told = np.flatnonzero(repeated | opened)
+    first, last = (padded[order[i], :LENGTH].tobytes() for i in (0, -1))
+    yield pa.RecordBatch.from_arrays(
+        [
+            pa.array([*batch[told].tolist(), None], pa.int64()),
+            pa.array(np.append(entry[told], 0).astype(np.int32)),
+            pa.array(np.append(np.int64(1) << place[told], 0)),
+            pa.array(np.append(doc[told], earliest[-1])),
+            pa.array([*(first if x else None for x in opened[told]), last], pa.binary()),
+        ],
+        ["batch", "entry", "bits", "order_id", "edge"],
+    )
+
+
+def _strings_of_earlier_documents(unsure: DataFrame) -> DataFrame:
+    """``batch``, ``entry`` and ``bits``: which strings of each entry an earlier document has.
+
+    Ranges are cut by string and document, so a string that very many documents
+    hold is spread over as many ranges as it fills.
+    """
+    n_strings = unsure.agg(F.sum(F.octet_length("around") - (LENGTH - 1))).first()[0] or 0
+    strings = unsure.mapInArrow(_cut_strings, "string binary, order_id bigint, batch bigint, entry int, place bigint")
+    ranges = strings.repartitionByRange(1 + n_strings // SORTED_STRINGS, "string", "order_id")
+    found = ranges.mapInArrow(_compare_strings, "batch bigint, entry int, bits bigint, order_id bigint, edge binary")
+    found = staged(found, "repeated-strings")
+    ends = found.where("batch is null").groupBy("edge").agg(F.min("order_id").alias("earliest"))
+    opened = found.where("batch is not null and edge is not null").join(ends, "edge").where("earliest < order_id")
+    result = ["batch", "entry", "bits"]
+    return found.where("edge is null").select(*result).unionByName(opened.select(*result))
 
 
 def whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
@@ -225,29 +249,21 @@ def remove_repeats(corpus: Batches, characters: bool = False) -> DataFrame:
             entry = np.flatnonzero(read_answers(fields["anchors"], found.phrase, ranges, 1, "u1") == UNSURE)
             example = found.example[entry]
             first, size = found.first[example], found.last[example] + LENGTH - found.first[example]
-            anchor, fixed = found.anchor[example], np.full(len(entry), PHRASE)
-            phrase, around = (
-                binary_rows(found.data[ragged(s, n)], np.concatenate([[0], np.cumsum(n)]))
-                for s, n in ((anchor, fixed), (first, size))
-            )
+            around = binary_rows(found.data[ragged(first, size)], np.concatenate([[0], np.cumsum(size)]))
+            batch = pa.array(np.full(len(entry), fields["batch"].as_py()))
             yield pa.RecordBatch.from_arrays(
-                [
-                    phrase,
-                    pa.array(found.doc[entry]),
-                    pa.array(np.full(len(entry), fields["batch"].as_py())),
-                    pa.array(entry.astype(np.int32)),
-                    around,
-                ],
-                ["phrase", "order_id", "batch", "entry", "around"],
+                [pa.array(found.doc[entry]), batch, pa.array(entry.astype(np.int32)), around],
+                ["order_id", "batch", "entry", "around"],
             )
 
     unsure = staged(
-        compared.mapInArrow(suffixes, "phrase binary, order_id bigint, batch bigint, entry int, around binary"),
-        "suffixes",
+        compared.mapInArrow(suffixes, "order_id bigint, batch bigint, entry int, around binary"), "suffixes"
+    )
+    repeats = (
+        _strings_of_earlier_documents(unsure)
+        .groupBy("batch")
+        .agg(F.collect_list(F.struct("entry", "bits")).alias("repeats"))
     )
-    ordered = unsure.repartitionByRange("phrase").sortWithinPartitions("phrase", "order_id")
-    sorted_out = ordered.mapInArrow(_compare_suffixes, "batch bigint, entry int, bits bigint").where("bits <> 0")
-    repeats = sorted_out.groupBy("batch").agg(F.collect_list(F.struct("entry", "bits")).alias("repeats"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fields, ids, texts in each_document_batch(batches):
@@ -259,7 +275,7 @@ def remove_repeats(corpus: Batches, characters: bool = False) -> DataFrame:
                 parts = fields["repeats"].values.flatten()
                 entry, found_bits = (x.to_numpy() for x in parts)
                 bits = np.zeros(len(answers), np.int64)
-                bits[entry] = found_bits
+                np.bitwise_or.at(bits, entry, found_bits)
                 bits = np.where(certain, 0, bits[found.question])
                 for place in range(LENGTH - PHRASE + 1):
                     here = found.first[(bits >> place) & 1 == 1] + place

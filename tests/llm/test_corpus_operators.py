@@ -8,6 +8,7 @@ import tempfile
 import numpy as np
 import pytest
 
+from concept_usage.llm import repeated_passages
 from concept_usage.llm.batches import batch_documents
 from concept_usage.llm.decontamination import find_contamination
 from concept_usage.llm.language_id import identify_languages, learn_languages
@@ -187,3 +188,27 @@ def test_archives_give_back_every_page(spark):
         raw = (page or "").encode()
         assert (rows[i].payload_bytes, rows[i].payload_digest) == (len(raw), hashlib.sha256(raw).hexdigest())
     assert (rows[4].record_type, rows[4].refers_to, rows[3].refers_to) == ("revisit", 3, None)
+
+
+@pytest.mark.parametrize("in_a_range", [40, 1_000_000])
+def test_strings_are_compared_across_ranges(spark, monkeypatch, in_a_range):
+    monkeypatch.setattr(repeated_passages, "SORTED_STRINGS", in_a_range)
+    draw = np.random.default_rng(4)
+    # one very common string with varying surroundings, and some that few documents share
+    common = b"c" * 50
+    arounds = [bytes(draw.integers(97, 99, 3).tolist()) + common + b"z" * int(draw.integers(0, 5)) for _ in range(300)]
+    arounds += [b"%02d" % draw.integers(0, 20) * 26 for _ in range(60)]
+    rows = [(int(draw.integers(0, 250)), i % 7, i, a) for i, a in enumerate(arounds)]
+    earliest: dict[bytes, int] = {}
+    for doc, _, _, a in rows:
+        for k in range(len(a) - 49):
+            earliest[a[k : k + 50]] = min(earliest.get(a[k : k + 50], doc), doc)
+    expected = {
+        (batch, entry): sum(1 << k for k in range(len(a) - 49) if earliest[a[k : k + 50]] < doc) for doc, batch, entry, a in rows
+    }
+    unsure = spark.createDataFrame(rows, "order_id bigint, batch bigint, entry int, around binary")
+    found = dict.fromkeys(expected, 0)
+    for r in repeated_passages._strings_of_earlier_documents(unsure).collect():
+        assert not found[r.batch, r.entry] & r.bits
+        found[r.batch, r.entry] |= r.bits
+    assert found == expected
