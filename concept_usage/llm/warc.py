@@ -26,6 +26,8 @@ from concept_usage.llm.staging import staged
 
 SEGMENT_BYTES = 32 << 10
 CHUNK_BYTES = 8 << 10
+#: Records in an archive, each of at most a segment: a reader holds 128 MB at most.
+ARCHIVE_RECORDS = 4096
 #: Smaller payloads are stored each time: a reference would be no shorter.
 LEAST_SHARED = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -126,7 +128,8 @@ def write_archives(pages: DataFrame, path: str, date: str | None = None) -> None
             yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["value"])
 
     rows = with_first_copies(pages).mapInArrow(records, "value binary").select(F.col("value").cast("string"))
-    rows.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
+    writer = rows.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", ARCHIVE_RECORDS)
+    writer.option("compression", "gzip").text(path)
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

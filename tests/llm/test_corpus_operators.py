@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from concept_usage.llm import repeated_passages
+from concept_usage.llm import repeated_passages, warc
 from concept_usage.llm.batches import batch_documents
 from concept_usage.llm.decontamination import find_contamination
 from concept_usage.llm.language_id import identify_languages, learn_languages
@@ -212,3 +213,26 @@ def test_strings_are_compared_across_ranges(spark, monkeypatch, in_a_range):
         assert not found[r.batch, r.entry] & r.bits
         found[r.batch, r.entry] |= r.bits
     assert found == expected
+
+
+def test_segments_are_joined_in_any_order_and_missed(spark, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_RECORDS", 3)
+    html = {1: "<p>short", 2: "".join(f"<p>line {i}" for i in range(12_000)), 3: "é" * 100_000, 4: None}
+    pages = spark.createDataFrame([(i, f"http://made.up/{i}", t) for i, t in html.items()], "page_id bigint, url string, html string")
+    path = f"{tempfile.mkdtemp()}/archives"
+    write_archives(pages.coalesce(1), path)
+    assert len(list(Path(path).glob("*.gz"))) > 3
+    assert {r.page_id: bytes(r.payload).decode() for r in read_pages(spark, path).collect()} == {i: t or "" for i, t in html.items()}
+
+    records = warc.read_records(spark, path).collect()
+    schema = warc.read_records(spark, path).schema
+    again = [r for r in records if r.record_type == "continuation"][:2]
+    mixed = spark.createDataFrame(records[::-1] + again, schema).repartition(5)
+    whole = {r.record_id: bytes(warc.http_payload(r.block)[0]).decode() for r in warc.reassemble(mixed).collect() if r.complete}
+    assert sorted(whole.values()) == sorted(t or "" for t in html.values())
+
+    last = max(r.segment for r in records if r.origin_id and ":2:" in r.origin_id)
+    for lost in (2, last):
+        left = [r for r in records if not (r.segment == lost and r.origin_id and ":2:" in r.origin_id)]
+        found = {r.record_id.split(":")[2]: r.complete for r in warc.reassemble(spark.createDataFrame(left, schema)).collect()}
+        assert found == {"1": True, "2": False, "3": True, "4": True}
