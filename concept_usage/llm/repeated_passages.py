@@ -10,11 +10,13 @@ its anchor. Equal strings have equal anchors, wherever they stand.
 1. Anchors are compared by hash across the corpus. Where an earlier document has an
    anchor with the same surroundings, all its strings are repeats. Where no other
    document has the anchor, none is. Only the rest is sorted.
-2. Suffixes near those anchors are range-partitioned by their leading ``LENGTH``
-   bytes, with splitters that Spark samples. Each range is sorted locally, eight
-   bytes at a time and only among ties (multikey sorting), and equal neighbours are
-   compared. A run of equals may fill many ranges: each range also reports its two
-   ends, and these are compared across the cuts.
+2. Suffixes at those anchors are range-partitioned by their leading bytes, with
+   splitters that Spark samples. Each range is sorted locally, eight bytes at a
+   time and only among ties (multikey sorting), and equal neighbours are compared.
+   Ranges are cut between different anchors, so no run of equals crosses a cut.
+3. A phrase that very many suffixes start with would fill one range alone. Its strings are cut
+   out and range-partitioned whole. A run of equal strings may then fill several
+   ranges: each also reports its two ends, and these are compared across the cuts.
 """
 
 from __future__ import annotations
@@ -48,7 +50,11 @@ from concept_usage.llm.staging import staged
 
 LENGTH = 50
 PHRASE = 24
-#: Strings that one task sorts, and suffixes that are cut into strings at once.
+#: Bytes of suffixes that a task sorts at once.
+SORT_BYTES = 1 << 20
+#: Suffixes at one phrase that are compared in one task; beyond, their strings are shared out.
+PHRASE_SUFFIXES = 2000
+#: Shared-out strings that one task sorts, and suffixes that are cut into strings at once.
 SORTED_STRINGS = 500_000
 ROWS_AT_ONCE = 4096
 UNIQUE, REPEATED, UNSURE = 0, 1, 2
@@ -155,6 +161,51 @@ def multikey_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, new
 
 
+def _compare_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each suffix: which of its strings an earlier document has, as bits.
+
+    Rows arrive sorted by phrase and document. So the first document seen with a
+    string is its earliest, and only the distinct strings of the phrase at hand
+    need to be remembered from one batch to the next.
+    """
+    known = np.zeros((0, 7), np.uint64)
+    known_doc, known_phrase = np.zeros(0, np.int64), None
+    for whole in batches:
+        for begin in range(0, whole.num_rows, SORT_BYTES // LENGTH):
+            rows = whole.slice(begin, SORT_BYTES // LENGTH)
+            data, size = joined_rows(rows.column("around"), "u1")
+            doc = rows.column("order_id").to_numpy()
+            n = size - LENGTH + 1
+            row, place = np.repeat(np.arange(len(n)), n), ragged(np.zeros(len(n), np.int64), n)
+            starts = (np.cumsum(size) - size)[row] + place
+            windows = np.zeros((len(starts), 56), np.uint8)
+            windows[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[starts]
+            if known_phrase != rows.column("phrase")[0].as_py():
+                known, known_doc = known[:0], known_doc[:0]
+            keys = np.concatenate([known, windows.view(">u8").astype(np.uint64)])
+            docs = np.concatenate([known_doc, doc[row]])
+            order, new = multikey_order(keys)
+            group = np.cumsum(new) - 1
+            earliest = np.minimum.reduceat(docs[order], np.flatnonzero(new))
+            repeated = np.empty(len(order), bool)
+            repeated[order] = earliest[group] < docs[order]
+            bits = np.zeros(len(n), np.int64)
+            np.add.at(bits, row, repeated[len(known) :].astype(np.int64) << place)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("batch"), rows.column("entry"), pa.array(bits)], ["batch", "entry", "bits"]
+            )
+            known_phrase = rows.column("phrase")[rows.num_rows - 1].as_py()
+            phrases = rows.column("phrase").to_pylist()
+            current = np.array([p == known_phrase for p in phrases])
+            if phrases[0] == known_phrase:
+                member = np.concatenate([np.ones(len(known), bool), current[row]])
+            else:
+                member = np.concatenate([np.zeros(len(known), bool), current[row]])
+            example = order[new]
+            chosen = member[example]
+            known, known_doc = keys[example[chosen]], earliest[chosen]
+
+
 def _cut_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every string of ``LENGTH`` bytes in the undecided surroundings, with its place there."""
     for whole in batches:
@@ -206,7 +257,7 @@ def _compare_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _strings_of_earlier_documents(unsure: DataFrame) -> DataFrame:
-    """``batch``, ``entry`` and ``bits``: which strings of each entry an earlier document has.
+    """``batch``, ``entry`` and ``bits`` for suffixes at very frequent phrases.
 
     Ranges are cut by string and document, so a string that very many documents
     hold is spread over as many ranges as it fills.
@@ -249,18 +300,37 @@ def remove_repeats(corpus: Batches, characters: bool = False) -> DataFrame:
             entry = np.flatnonzero(read_answers(fields["anchors"], found.phrase, ranges, 1, "u1") == UNSURE)
             example = found.example[entry]
             first, size = found.first[example], found.last[example] + LENGTH - found.first[example]
-            around = binary_rows(found.data[ragged(first, size)], np.concatenate([[0], np.cumsum(size)]))
-            batch = pa.array(np.full(len(entry), fields["batch"].as_py()))
+            anchor, fixed = found.anchor[example], np.full(len(entry), PHRASE)
+            phrase, around = (
+                binary_rows(found.data[ragged(s, n)], np.concatenate([[0], np.cumsum(n)]))
+                for s, n in ((anchor, fixed), (first, size))
+            )
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.doc[entry]), batch, pa.array(entry.astype(np.int32)), around],
-                ["order_id", "batch", "entry", "around"],
+                [
+                    phrase,
+                    pa.array(found.doc[entry]),
+                    pa.array(np.full(len(entry), fields["batch"].as_py())),
+                    pa.array(entry.astype(np.int32)),
+                    around,
+                ],
+                ["phrase", "order_id", "batch", "entry", "around"],
             )
 
     unsure = staged(
-        compared.mapInArrow(suffixes, "order_id bigint, batch bigint, entry int, around binary"), "suffixes"
+        compared.mapInArrow(suffixes, "phrase binary, order_id bigint, batch bigint, entry int, around binary"),
+        "suffixes",
+    )
+    frequent = unsure.groupBy("phrase").count().where(F.col("count") > PHRASE_SUFFIXES).select("phrase")
+    frequent = staged(frequent, "frequent-phrases")
+    ordered = unsure.join(frequent, "phrase", "left_anti").repartitionByRange("phrase")
+    ordered = ordered.sortWithinPartitions("phrase", "order_id")
+    sorted_out = ordered.select("phrase", "order_id", "batch", "entry", "around").mapInArrow(
+        _compare_suffixes, "batch bigint, entry int, bits bigint"
     )
+    shared_out = _strings_of_earlier_documents(unsure.join(frequent, "phrase", "left_semi").drop("phrase"))
     repeats = (
-        _strings_of_earlier_documents(unsure)
+        sorted_out.where("bits <> 0")
+        .unionByName(shared_out)
         .groupBy("batch")
         .agg(F.collect_list(F.struct("entry", "bits")).alias("repeats"))
     )

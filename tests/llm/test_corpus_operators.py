@@ -93,7 +93,9 @@ def test_packed_documents_fill_sequences_without_gaps(docs, empty):
     assert pack_documents(empty, tokenizer_spec()).count() == 0
 
 
-def test_repeated_passages_match_brute_force(docs, empty):
+@pytest.mark.parametrize("at_a_phrase", [0, repeated_passages.PHRASE_SUFFIXES])
+def test_repeated_passages_match_brute_force(docs, empty, monkeypatch, at_a_phrase):
+    monkeypatch.setattr(repeated_passages, "PHRASE_SUFFIXES", at_a_phrase)
     seen: dict[bytes, int] = {}
     expected = {}
     for i, text in enumerate(TEXTS):
