@@ -9,6 +9,10 @@ all parts but two, so each word signs the rest for every choice of two parts to
 leave out, and words with an equal signature are compared letter by letter. A
 signature also holds the word's first or last letters, of which one letter's
 change always spares one. That keeps apart words that merely share their letters.
+
+All joins here are merge joins. Word lists take little room as files, so Spark would
+send them to every executor through the driver. Signed or unpacked they are many times
+larger, and they grow with the corpus.
 """
 
 from __future__ import annotations
@@ -114,7 +118,7 @@ def near_words(words: DataFrame, least_length: int = 6) -> DataFrame:
     signed = words.select("word", "n").mapInArrow(sign, "key bigint, word string, n bigint")
     return (
         signed.alias("a")
-        .join(signed.alias("b"), "key")
+        .join(signed.alias("b").hint("merge"), "key")
         .where("a.word < b.word")
         .where(F.levenshtein("a.word", "b.word", 1) == 1)
         .select(
@@ -134,7 +138,7 @@ def _last_forms(forms: DataFrame) -> DataFrame:
         onward = steps.select(F.col("word").alias("root"), F.col("root").alias("further"))
         steps = staged(
             steps.select("word", "root")
-            .join(onward, "root", "left")
+            .join(onward.hint("merge"), "root", "left")
             .select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")),
             "spelling-roots",
         )
@@ -160,12 +164,12 @@ def spelling_variants(docs: DataFrame, least_length: int = 6, least_count: int =
     near = pairs.select(F.inline(each)).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     found = F.when(F.col("best.n") >= ratio * F.col("n"), F.col("best"))
     judged = staged(
-        words.join(near, "word", "left").select(
+        words.join(near.hint("merge"), "word", "left").select(
             "word", found["word"].alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), found["n"].alias("form_n")
         ),
         "spelling-forms",
     )
     roots = _last_forms(judged.where("form is not null"))
-    return judged.join(roots, "word", "left").select(
+    return judged.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )

@@ -16,7 +16,7 @@ import pytest
 
 from concept_usage.llm.conversation_trie import conversation_trie, leaf_conversations
 from concept_usage.llm.sharding import assign_shards, difference
-from concept_usage.llm.spelling import spelling_variants
+from concept_usage.llm.spelling import near_words, spelling_variants
 
 
 def near(a: str, b: str) -> bool:
@@ -64,6 +64,15 @@ def test_spelling_variants_equal_brute_force(spark, least_length):
     assert {r.word: tuple(r)[1:] for r in got.collect()} == variants(texts, least_length, 2, 5)
 
 
+def test_word_lists_never_pass_through_the_driver(spark, scratch, capsys):
+    spark.createDataFrame([("colour", 90), ("color", 8), ("colours", 9)], "word string, n bigint").write.parquet(f"{scratch}/words")
+    near_words(spark.read.parquet(f"{scratch}/words"), 4).explain()
+    spelling_variants(spark.createDataFrame([("colour " * 50 + "colours " * 6,)], "text string")).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2
+    assert "Broadcast" not in plans
+
+
 def test_no_words_give_no_variants(spark):
     assert spelling_variants(spark.createDataFrame([(None,), ("a b",)], "text string")).count() == 0
 
