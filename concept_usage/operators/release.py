@@ -6,7 +6,9 @@ then over everything of the same role.
 
 Scale notes.  Uses are combined per patient within each task and spread over
 concept, year and patient, so a concept that holds a large share of all rows
-sits on no single task.  The facts are read once.  A group that may not be
+sits on no single task.  These rows, one per patient and group, are written to
+the shared folder and read for every later step.  So the facts are read once,
+and no task holds several hash tables of all its patients.  A group that may not be
 shown has fewer patients than the limit, so what goes on to the broader levels
 is bounded by the number of groups.
 """
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concept_usage.operators.usage import obs_roles, order_roles
-from concept_usage.session import stage
+from concept_usage.session import fresh_work_dir, stage
 
 #: A count is shown when it rests on at least this many patients.
 LEAST_PATIENTS = 10
@@ -36,9 +38,29 @@ COLUMNS = {
 }
 
 
-def _shown_and_left(uses: DataFrame, level: str, key: list[str], least: int) -> tuple[DataFrame, DataFrame]:
-    """The groups of ``uses`` with enough patients, and the rows of all other groups."""
-    groups = uses.groupBy(*key).agg(F.count_distinct("patient_id").alias("patients"), F.sum("n").alias("n"))
+def _uses_by_patient(obs: DataFrame, orders: DataFrame) -> DataFrame:
+    """Counted uses (``n``) per role, concept, year and patient, each combination once."""
+    patient = ("patient_id",)
+    uses = (
+        obs_roles(obs.withColumnRenamed("person_id", "patient_id"), keep=patient)
+        .unionByName(order_roles(orders, keep=patient))
+        .groupBy("event_type", "concept_id", "event_year", "patient_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    path = fresh_work_dir(uses.sparkSession, "uses-by-patient")
+    uses.write.parquet(path)
+    return uses.sparkSession.read.schema(uses.schema).parquet(path)
+
+
+def _shown_and_left(
+    uses: DataFrame, level: str, key: list[str], least: int, once: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The groups of ``uses`` with enough patients, and the rows of all other groups.
+
+    ``once`` says that no group has two rows of a patient, so that counting rows is enough.
+    """
+    patients = F.count("patient_id") if once else F.count_distinct("patient_id")
+    groups = uses.groupBy(*key).agg(patients.alias("patients"), F.sum("n").alias("n"))
     few = groups.where(F.col("patients") < least).select(*(F.col(c).alias(f"few_{c}") for c in key))
     left = uses.join(few, reduce(and_, (F.col(c).eqNullSafe(F.col(f"few_{c}")) for c in key)), "left_semi")
     shown = groups.where(F.col("patients") >= least).withColumn("level", F.lit(level))
@@ -58,15 +80,9 @@ def shareable_usage_counts(
     classes and years form groups of their own.  Columns: level, event_type,
     concept_id, class_id, event_year, patients, n.
     """
-    patient = ("patient_id",)
-    uses = (
-        obs_roles(obs.withColumnRenamed("person_id", "patient_id"), keep=patient)
-        .unionByName(order_roles(orders, keep=patient))
-        .groupBy("event_type", "concept_id", "event_year", "patient_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    by_year, left = _shown_and_left(uses, "year", ["event_type", "concept_id", "event_year"], least)
-    # one job for both, so that the facts are read and shuffled once
+    uses = _uses_by_patient(obs, orders)
+    by_year, left = _shown_and_left(uses, "year", ["event_type", "concept_id", "event_year"], least, once=True)
+    # one job for both, so that what is left is found once
     both = stage(by_year.withColumn("patient_id", F.lit(None).cast("bigint")).unionByName(left, allowMissingColumns=True))
     levels = [both.where("level is not null").select(*COLUMNS)]
     left = (

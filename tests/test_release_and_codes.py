@@ -57,6 +57,21 @@ def test_facts_are_shuffled_once_for_shown_and_merged_counts(spark):
     assert "ReusedExchange" in both._jdf.queryExecution().executedPlan().toString()
 
 
+def test_facts_are_read_once_for_all_levels(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(p, p % 4, 4, day(2020 + p % 3), 0) for p in range(60)]
+    obs = spark.createDataFrame(rows, OBS).mapInArrow(counted, OBS)
+    concept = spark.createDataFrame([(1, 6), (2, 6)], "concept_id bigint, class_id bigint")
+    shareable_usage_counts(obs, spark.createDataFrame([], ORDERS), concept).collect()
+    assert read.value == len(rows)
+
+
 def test_gaps_lie_between_months_with_visits(spark):
     # ward 2 belongs to hospital 1; 3 and 4 name each other as parent
     location = spark.createDataFrame(
