@@ -40,11 +40,15 @@ def run_once(spark, folder: str, start=start_usage_counts_stream) -> None:
     query.awaitTermination()
 
 
+def forget_commit(folder: str, batch: int) -> None:
+    """As if the driver stopped after the write but before the stream recorded the micro-batch."""
+    os.remove(f"{folder}/checkpoint/commits/{batch}")
+    if os.path.exists(f"{folder}/checkpoint/commits/.{batch}.crc"):
+        os.remove(f"{folder}/checkpoint/commits/.{batch}.crc")
+
+
 def forget_first_batch_commit(folder: str) -> None:
-    """As if the driver stopped after the write but before the stream recorded batch 0."""
-    os.remove(f"{folder}/checkpoint/commits/0")
-    if os.path.exists(f"{folder}/checkpoint/commits/.0.crc"):
-        os.remove(f"{folder}/checkpoint/commits/.0.crc")
+    forget_commit(folder, 0)
 
 
 def test_counts_survive_restarts_and_a_replayed_batch(spark, scratch):
@@ -71,6 +75,32 @@ def test_counts_survive_restarts_and_a_replayed_batch(spark, scratch):
     assert bag(count_sections(read_latest(spark, f"{scratch}/result", COUNT_SCHEMA)).collect()) == bag(want)
 
 
+def test_a_later_batch_that_is_replayed_adds_nothing(spark, scratch):
+    for part, rows in enumerate((numbered(OBS)[:3], numbered(OBS)[3:])):
+        land(spark, scratch, "obs", rows, part)
+        if part == 0:
+            land(spark, scratch, "clinical_orders", numbered(ORDERS), part)
+        run_once(spark, scratch)
+    forget_commit(scratch, 1)
+    run_once(spark, scratch)
+    site = edge_tables(spark)
+    want = bag(usage_counts(site.obs, site.clinical_orders).collect())
+    assert bag(read_latest(spark, f"{scratch}/result", COUNT_SCHEMA).collect()) == want
+
+
+def test_files_of_a_micro_batch_do_not_grow_with_the_shuffle_partitions(spark, scratch):
+    land(spark, scratch, "obs", numbered(OBS), 0)
+    land(spark, scratch, "clinical_orders", numbered(ORDERS), 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        run_once(spark, scratch)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    made = [name for top in ("checkpoint", "result") for _, _, names in os.walk(f"{scratch}/{top}") for name in names]
+    assert len([name for name in made if not name.endswith(".crc")]) < 20
+
+
 def test_unfinished_versions_are_not_read(spark, scratch):
     land(spark, scratch, "obs", numbered(OBS), 0)
     land(spark, scratch, "clinical_orders", numbered(ORDERS), 0)
