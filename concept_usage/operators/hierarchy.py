yearly_usage_by_location: sum the counts of each place once on their way up

Symptom: The query shuffled 278 MB for 0.10 GB of tables, most of it counts that had already been combined per place.
Evidence: Three aggregations followed each other. The middle one only gathered the counts of unknown locations under NULL, yet it shuffled every count again (48 MB).
Fix: Leave out the middle aggregation. The last one, which adds up places and those below them, gathers unknown locations as well.
Effect: at 1 GB of input CPU 632 -> 522 s, shuffle 2.25 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 2502 -> 1821 s, shuffle 9.27 -> 9.36 GB, spill 3.51 -> 1.43 GB, read 2.17 -> 2.17 GB, longest task 50 -> 24 s, peak JVM execution memory of a task 1376 -> 1158 MB; with hot keys, at 1 GB of input CPU 512 -> 468 s, shuffle 1.72 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -119,13 +119,15 @@ def yearly_usage_by_location(roles: DataFrame, encounter: DataFrame, location: D
     Uses meet their encounters in one join on the encounter id, after which
     each task combines them per place, so a location that sees a large share
     of all visits costs no more than any other.  Uses without an encounter id
-    land in one partition, which adaptive execution splits.
+    land in one partition, which adaptive execution splits.  The aggregation
+    that adds up each location and those below it also gathers the counts of
+    unknown locations, so the counts per place are not shuffled for that alone.
     """
     key = ["event_type", "concept_id", "event_year"]
     visits = encounter.select("encounter_id", "location_id")
     at_place = roles.join(visits, "encounter_id", "left").groupBy("location_id", *key).agg(F.count(F.lit(1)).alias("n"))
     known = location.select("location_id", F.col("location_id").alias("within_id"))
-    at_known = at_place.join(known, "location_id", "left").groupBy("within_id", *key).agg(F.sum("n").alias("n"))
+    at_known = at_place.join(known, "location_id", "left").select("within_id", *key, "n")
     own = F.when(F.col("location_id").eqNullSafe(F.col("within_id")), F.col("n")).otherwise(0)
     return (
         at_known.join(places_within(location), "within_id", "left")

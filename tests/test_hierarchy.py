@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from concept_usage.operators.hierarchy import concept_set_members, descendants, yearly_usage_by_location
 from concept_usage.operators.results import grouped_medians, orders_with_results
 from tests.helpers import bag
+from tests.test_plan_shape import formatted_plan
 
 T0 = dt.datetime(2024, 3, 9, 12)
 
@@ -63,6 +65,30 @@ def test_places_count_what_lies_below_them_once(spark):
     assert sum(own for own, _ in got.values()) == len(visits)
 
 
+USES = "event_type string, concept_id bigint, event_year int, encounter_id bigint"
+PLACES = "location_id bigint, name string, parent_location bigint"
+
+
+def test_places_stored_twice_and_uses_without_concept_or_year(spark):
+    location = spark.createDataFrame([(1, "North", None), (2, "Ward", 1), (2, "Ward", 1)], PLACES)
+    encounter = spark.createDataFrame([(10, 2), (11, 404), (12, 405)], "encounter_id bigint, location_id bigint")
+    roles = spark.createDataFrame([("order", None, None, v) for v in (10, 11, 12, None)], USES)
+    got = yearly_usage_by_location(roles, encounter, location)
+    assert bag(got.collect()) == bag(
+        [(1, "North", "order", None, None, 0, 2), (None, None, "order", None, None, 3, 3)]
+        + 2 * [(2, "Ward", "order", None, None, 4, 4)]
+    )
+
+
+def test_counts_per_place_are_shuffled_once_before_they_are_summed_upwards(spark):
+    location = spark.createDataFrame([(1, "North", None), (2, "Ward", 1)], PLACES)
+    encounter = spark.createDataFrame([(10, 2)], "encounter_id bigint, location_id bigint")
+    roles = spark.createDataFrame([("order", 9, 2020, 10)], USES)
+    plan = formatted_plan(yearly_usage_by_location(roles, encounter, location))
+    by_count = [keys for keys in re.findall(r"hashpartitioning\(([^)]*)\)", plan) if "event_year" in keys]
+    assert len(by_count) == 2  # the counts at each place, then those with the places below
+
+
 def test_orders_take_the_first_result_at_or_after_their_start(spark):
     orders = spark.createDataFrame(
         [
